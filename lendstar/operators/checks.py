@@ -24,11 +24,11 @@ def _one_row(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
     return df.agg(*[e.alias(n) for n, e in exprs.items()])
 
 
-def _row_count(df: DataFrame, name: str) -> DataFrame:
+def row_count(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
-def _cross(*frames: DataFrame) -> DataFrame:
+def cross_all(*frames: DataFrame) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.crossJoin(f)
@@ -102,7 +102,7 @@ def rule_failure_counts(validated: DataFrame) -> DataFrame:
     exprs = {}
     for i, code in enumerate(RULE_CODES, start=1):
         exprs[f"f{i}"] = F.count_if(F.array_contains(ERRORS, code))
-        exprs[f"o{i}"] = F.count_if((F.size(ERRORS) == 1) & (F.element_at(ERRORS, 1) == code))
+        exprs[f"o{i}"] = F.count_if((F.size(ERRORS) == 1) & (F.try_element_at(ERRORS, F.lit(1)) == code))
     wide = _one_row(validated, exprs)
     rows = ", ".join(
         f"{i}, '{code}', f{i}, o{i}" for i, code in enumerate(RULE_CODES, start=1)
@@ -121,10 +121,10 @@ def rule_failure_counts(validated: DataFrame) -> DataFrame:
 
 
 def staging_reconciliation(raw: DataFrame, staging: DataFrame, rejected: DataFrame) -> DataFrame:
-    counts = _cross(
-        _row_count(raw, "raw_rows"),
-        _row_count(staging, "valid_rows"),
-        _row_count(rejected, "rejected_rows"),
+    counts = cross_all(
+        row_count(raw, "raw_rows"),
+        row_count(staging, "valid_rows"),
+        row_count(rejected, "rejected_rows"),
     )
     processed = F.col("valid_rows") + F.col("rejected_rows")
     return counts.select(
@@ -250,28 +250,28 @@ def staging_gate(raw: DataFrame, staging: DataFrame, rejected: DataFrame) -> Dat
         + [f"null_{c}" for c in STAGING_NULL_COLUMNS]
         + list(staging_violation_conditions())
     )
-    return _verdicts(_check_rows(_cross(rec, dups, nulls, viol), names))
+    return _verdicts(_check_rows(cross_all(rec, dups, nulls, viol), names))
 
 
 # ---------------------------------------------------------------- trusted layer
 
 
 def trusted_reconciliation(staging: DataFrame, fact: DataFrame, dims) -> DataFrame:
-    counts = _cross(
-        _row_count(staging, "staging_rows"),
-        _row_count(fact, "fact_rows"),
-        _row_count(dims.customer, "customers"),
-        _row_count(dims.location, "locations"),
-        _row_count(dims.channel, "channels"),
-        _row_count(dims.credit_profile, "credit_profiles"),
-        _row_count(dims.digital_risk, "digital_profiles"),
-        _row_count(dims.calendar, "calendar_days"),
+    counts = cross_all(
+        row_count(staging, "staging_rows"),
+        row_count(fact, "fact_rows"),
+        row_count(dims.customer, "customers"),
+        row_count(dims.location, "locations"),
+        row_count(dims.channel, "channels"),
+        row_count(dims.credit_profile, "credit_profiles"),
+        row_count(dims.digital_risk, "digital_profiles"),
+        row_count(dims.calendar, "calendar_days"),
     )
     return counts.withColumn("passed", F.col("staging_rows") == F.col("fact_rows"))
 
 
 def trusted_gate(staging: DataFrame, fact: DataFrame, orphans: DataFrame) -> DataFrame:
-    diff = _cross(_row_count(staging, "s"), _row_count(fact, "f")).select(
+    diff = cross_all(row_count(staging, "s"), row_count(fact, "f")).select(
         (F.col("s") - F.col("f")).alias("staging_minus_fact")
     )
     dups = duplicate_keys(fact, "fact").agg(F.count(F.lit(1)).alias("duplicate_application_ids"))
@@ -281,7 +281,7 @@ def trusted_gate(staging: DataFrame, fact: DataFrame, orphans: DataFrame) -> Dat
         + list(fact_violation_conditions())
         + orphans.columns
     )
-    return _verdicts(_check_rows(_cross(diff, dups, viol, orphans), names))
+    return _verdicts(_check_rows(cross_all(diff, dups, viol, orphans), names))
 
 
 def fact_sample(fact: DataFrame, dims, n: int = 10) -> DataFrame:
@@ -312,8 +312,8 @@ def fact_sample(fact: DataFrame, dims, n: int = 10) -> DataFrame:
 
 
 def grain_check(fact: DataFrame, app360: DataFrame, training: DataFrame) -> DataFrame:
-    view = _cross(
-        _row_count(fact, "parent_rows"),
+    view = cross_all(
+        row_count(fact, "parent_rows"),
         _one_row(
             app360,
             {"child_rows": F.count(F.lit(1)), "distinct_ids": F.count_distinct(F.col("application_id"))},
@@ -326,8 +326,8 @@ def grain_check(fact: DataFrame, app360: DataFrame, training: DataFrame) -> Data
         F.lit(None).cast("bigint").alias("eligible_default_rows"),
         F.lit(None).cast("bigint").alias("eligible_fraud_rows"),
     )
-    train = _cross(
-        _row_count(app360, "parent_rows"),
+    train = cross_all(
+        row_count(app360, "parent_rows"),
         _one_row(
             training,
             {
@@ -413,7 +413,7 @@ def daily_kpi_reconciliation(daily: DataFrame, app360: DataFrame) -> DataFrame:
             F.coalesce(F.col(f"analytics_{x}"), F.lit(0)).cast("bigint").alias(f"analytics_{x}"),
             F.col(f"direct_{x}").cast("bigint").alias(f"direct_{x}"),
         ]
-    return _cross(mart, direct).select(
+    return cross_all(mart, direct).select(
         *pairs,
         (F.col("m_req") - F.col("d_req")).cast("decimal(22,2)").alias("requested_amount_difference"),
         (F.col("m_app") - F.col("d_app")).cast("decimal(22,2)").alias("approved_amount_difference"),
@@ -509,7 +509,7 @@ def risk_band_reconciliation(risk: DataFrame, app360: DataFrame) -> DataFrame:
             "m_approved_amount": _money_sum(F.col("total_approved_amount")),
         },
     )
-    return _cross(mart, _direct_counts(app360)).select(
+    return cross_all(mart, _direct_counts(app360)).select(
         (F.col("m_rows") - F.col("d_rows")).cast("bigint").alias("application_count_difference"),
         (F.col("m_approved") - F.col("d_approved")).cast("bigint").alias("approved_count_difference"),
         (F.col("m_rejected") - F.col("d_rejected")).cast("bigint").alias("rejected_count_difference"),
@@ -544,7 +544,7 @@ def fraud_reconciliation(fraud: DataFrame, app360: DataFrame) -> DataFrame:
             "m_fraud_approved": _money_sum(F.col("approved_exposure_confirmed_fraud")),
         },
     )
-    return _cross(mart, _direct_counts(app360)).select(
+    return cross_all(mart, _direct_counts(app360)).select(
         (F.col("m_rows") - F.col("d_rows")).cast("bigint").alias("application_count_difference"),
         (F.col("m_fraud") - F.col("d_fraud")).cast("bigint").alias("fraud_count_difference"),
         (F.col("m_fraud_requested") - F.col("d_fraud_requested")).cast("decimal(22,2)").alias(
@@ -618,13 +618,13 @@ def target_distribution(training: DataFrame) -> DataFrame:
 
 
 def layer_row_counts(fact, app360, daily, risk, fraud, training) -> DataFrame:
-    return _cross(
-        _row_count(fact, "fact_rows"),
-        _row_count(app360, "application_360_rows"),
-        _row_count(daily, "daily_kpi_rows"),
-        _row_count(risk, "risk_band_rows"),
-        _row_count(fraud, "fraud_monitoring_rows"),
-        _row_count(training, "training_rows"),
+    return cross_all(
+        row_count(fact, "fact_rows"),
+        row_count(app360, "application_360_rows"),
+        row_count(daily, "daily_kpi_rows"),
+        row_count(risk, "risk_band_rows"),
+        row_count(fraud, "fraud_monitoring_rows"),
+        row_count(training, "training_rows"),
     )
 
 

@@ -61,6 +61,42 @@ class Warehouse:
         self.run = run or RunContext()
         self.checkpoint = checkpoint
 
+    # Layers in build order; replacing one invalidates everything built after it.
+    _LAYERS = (
+        "typed",
+        "validated",
+        "staging",
+        "rejected",
+        "dims",
+        "resolved",
+        "fact",
+        "application_360",
+        "row_view",
+        "latest_view",
+        "daily_kpis",
+        "monthly_kpis",
+        "risk_band_performance",
+        "fraud_monitoring",
+        "model_training_dataset",
+        "orphan_key_counts",
+    )
+
+    def use_layers(self, **layers) -> "Warehouse":
+        """Use stored tables for some layers (staging, rejected, dims, fact).
+
+        Layers built from a replaced one are rebuilt on next use.  With a stored
+        fact the application view is the fact joined to the stored dimensions.
+        """
+        first = min(self._LAYERS.index(name) for name in layers)
+        for name in self._LAYERS[first:]:
+            self.__dict__.pop(name, None)
+        self.__dict__.update(layers)
+        if "fact" in layers:
+            self.__dict__["application_360"] = marts.application_360(
+                star.star_join(self.fact, self.dims)
+            )
+        return self
+
     # ------------------------------------------------------------ staging
     @cached_property
     def typed(self) -> DataFrame:
