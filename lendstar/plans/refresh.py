@@ -245,4 +245,3 @@ def analytics_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return full_refresh(spark, tables_dir).analytics_gate()
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("DataFrame", "SparkSession", "Warehouse", "checks", "marts", "validation", "read_applications")]

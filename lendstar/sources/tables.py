@@ -40,3 +40,41 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
     """
     kept = target.join(updates.select(*keys), list(keys), "left_anti")
     return kept.unionByName(updates.select(*target.columns))
+
+
+class VersionedTable:
+    """A table kept as numbered versions, for state updated by stream batches.
+
+    Version ``n`` is written in full under ``root/v=n`` and then recorded in a
+    small commit log.  A batch that is replayed after a failure rewrites the same
+    version from the same predecessor, so its effect lands exactly once.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self.commits = f"{root}/_commits"
+
+    def _committed(self) -> list[int]:
+        try:
+            rows = self.spark.read.parquet(self.commits).select("version").distinct().collect()
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return []
+            raise
+        return sorted(r["version"] for r in rows)
+
+    def latest_version(self, before: int | None = None) -> int | None:
+        versions = [v for v in self._committed() if before is None or v < before]
+        return versions[-1] if versions else None
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        version = self.latest_version(before)
+        if version is None:
+            return None
+        return self.spark.read.parquet(f"{self.root}/v={version}")
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
+        if version not in self._committed():
+            self.spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(self.commits)
