@@ -31,10 +31,24 @@ def is_false(c: str | Column) -> Column:
     return col.eqNullSafe(F.lit(False))
 
 
-APPROVED = is_true("approved")
-DECLINED = is_false("approved")
-DEFAULTED = is_true("default_90d")
-FRAUD = is_true("fraud_confirmed")
+def approved() -> Column:
+    """A: the application was approved."""
+    return is_true("approved")
+
+
+def declined() -> Column:
+    """The application was declined (approved is false)."""
+    return is_false("approved")
+
+
+def defaulted() -> Column:
+    """D: the 90-day default outcome is true."""
+    return is_true("default_90d")
+
+
+def fraud() -> Column:
+    """F: fraud was confirmed."""
+    return is_true("fraud_confirmed")
 
 
 def _floor_div(a: Column, b: Column) -> Column:
@@ -108,15 +122,15 @@ def _p(name: str) -> Column:
 
 _PARTIALS: dict[str, Callable[[], Column]] = {
     "rows": lambda: F.count(F.lit(1)),
-    "approved": lambda: F.count_if(APPROVED),
-    "declined": lambda: F.count_if(DECLINED),
-    "defaulted_approved": lambda: F.count_if(APPROVED & DEFAULTED),
-    "fraud": lambda: F.count_if(FRAUD),
+    "approved": lambda: F.count_if(approved()),
+    "declined": lambda: F.count_if(declined()),
+    "defaulted_approved": lambda: F.count_if(approved() & defaulted()),
+    "fraud": lambda: F.count_if(fraud()),
     "requested_sum": lambda: F.sum("requested_amount"),
     "requested_n": lambda: F.count("requested_amount"),
-    "approved_sum": lambda: F.sum(F.when(APPROVED, F.col("approved_amount"))),
-    "approved_n": lambda: F.count(F.when(APPROVED, F.col("approved_amount"))),
-    "default_exposure": lambda: F.sum(F.when(APPROVED & DEFAULTED, F.col("approved_amount"))),
+    "approved_sum": lambda: F.sum(F.when(approved(), F.col("approved_amount"))),
+    "approved_n": lambda: F.count(F.when(approved(), F.col("approved_amount"))),
+    "default_exposure": lambda: F.sum(F.when(approved() & defaulted(), F.col("approved_amount"))),
     "score_sum": lambda: F.sum("credit_score_internal"),
     "score_n": lambda: F.count("credit_score_internal"),
     "dti_sum": lambda: F.sum("debt_to_income"),
@@ -132,10 +146,10 @@ _PARTIALS: dict[str, Callable[[], Column]] = {
     "digital_n": lambda: F.count("digital_behavior_score"),
     "unverified_phone": lambda: F.count_if(is_false("phone_verified")),
     "inconsistent_document": lambda: F.count_if(is_false("document_consistency")),
-    "fraud_requested": lambda: F.sum(F.when(FRAUD, F.col("requested_amount"))),
-    "fraud_approved": lambda: F.sum(F.when(APPROVED & FRAUD, F.col("approved_amount"))),
+    "fraud_requested": lambda: F.sum(F.when(fraud(), F.col("requested_amount"))),
+    "fraud_approved": lambda: F.sum(F.when(approved() & fraud(), F.col("approved_amount"))),
     "customers": lambda: F.count_distinct(F.col("customer_id")),
-    "approved_outcome_unknown": lambda: F.count_if(APPROVED & F.col("default_90d").isNull()),
+    "approved_outcome_unknown": lambda: F.count_if(approved() & F.col("default_90d").isNull()),
 }
 
 

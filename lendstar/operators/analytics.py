@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendstar.functions.measures import APPROVED, DEFAULTED, FRAUD, is_false, rate_pct
+from lendstar.functions.measures import approved, defaulted, fraud, is_false, rate_pct
 
 # Loss given default assumed for unsecured personal credit when none is
 # observed (the Basel foundation value for senior unsecured exposures).
@@ -78,11 +78,11 @@ def portfolio_growth(staging: DataFrame) -> DataFrame:
     """
     monthly = staging.groupBy(_month()).agg(
         F.count(F.lit(1)).alias("applications"),
-        F.count_if(APPROVED).alias("approved_loans"),
-        F.coalesce(F.sum(F.when(APPROVED, F.col("approved_amount"))), F.lit(0)).cast("decimal(22,2)").alias(
+        F.count_if(approved()).alias("approved_loans"),
+        F.coalesce(F.sum(F.when(approved(), F.col("approved_amount"))), F.lit(0)).cast("decimal(22,2)").alias(
             "originated_amount"
         ),
-        F.count_distinct(F.when(APPROVED, F.col("customer_id"))).alias("borrowers"),
+        F.count_distinct(F.when(approved(), F.col("customer_id"))).alias("borrowers"),
     )
     ordered = Window.orderBy("month")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -110,12 +110,12 @@ def portfolio_growth(staging: DataFrame) -> DataFrame:
 def fraud_detection_rate(current: DataFrame) -> DataFrame:
     """Per application month: confirmed frauds, those declined at decision time
     (caught) and those approved (missed), the detection rate and missed exposure."""
-    frauds = current.where(FRAUD)
+    frauds = current.where(fraud())
     monthly = frauds.groupBy(_month()).agg(
         F.count(F.lit(1)).alias("confirmed_frauds"),
         F.count_if(is_false("approved")).alias("caught_at_decision"),
-        F.count_if(APPROVED).alias("missed_at_decision"),
-        F.coalesce(F.sum(F.when(APPROVED, F.col("approved_amount"))), F.lit(0)).cast("decimal(22,2)").alias(
+        F.count_if(approved()).alias("missed_at_decision"),
+        F.coalesce(F.sum(F.when(approved(), F.col("approved_amount"))), F.lit(0)).cast("decimal(22,2)").alias(
             "missed_exposure"
         ),
     )
@@ -130,14 +130,14 @@ def fraud_detection_rate(current: DataFrame) -> DataFrame:
 
 
 def _loss_inputs(current: DataFrame, segment: list[str]) -> DataFrame:
-    approved = current.where(APPROVED)
+    approved_loans = current.where(approved())
     known = F.col("default_90d").isNotNull()
-    return approved.groupBy(*segment).agg(
+    return approved_loans.groupBy(*segment).agg(
         F.count(F.lit(1)).alias("approved_loans"),
         F.sum(F.col("approved_amount").cast("double")).alias("exposure"),
         F.count_if(known).alias("matured_loans"),
-        F.count_if(DEFAULTED).alias("defaulted_loans"),
-        F.sum(F.when(DEFAULTED, F.col("approved_amount").cast("double"))).alias("defaulted_exposure"),
+        F.count_if(defaulted()).alias("defaulted_loans"),
+        F.sum(F.when(defaulted(), F.col("approved_amount").cast("double"))).alias("defaulted_exposure"),
         F.sum(_interest_income()).alias("expected_interest"),
     )
 

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendstar.functions.calendar import date_key
-from lendstar.functions.measures import APPROVED, DECLINED, DEFAULTED, FRAUD, is_false, is_true, rate_pct
+from lendstar.functions.measures import approved, declined, defaulted, fraud, is_false, is_true, rate_pct
 from lendstar.operators.marts import LEAKAGE_COLUMNS, income_ratio
-from lendstar.operators.validation import ERRORS, RULE_CODES
+from lendstar.operators.validation import ERRORS, rule_codes
 from lendstar.schema import RISK_BANDS
 
 
@@ -99,16 +99,17 @@ def repeated_raw_ids(typed: DataFrame) -> DataFrame:
 
 def rule_failure_counts(validated: DataFrame) -> DataFrame:
     """Per rule code: rows failing it, and rows failing only it (zeros kept)."""
+    codes = rule_codes()
     exprs = {}
-    for i, code in enumerate(RULE_CODES, start=1):
+    for i, code in enumerate(codes, start=1):
         exprs[f"f{i}"] = F.count_if(F.array_contains(ERRORS, code))
         exprs[f"o{i}"] = F.count_if((F.size(ERRORS) == 1) & (F.try_element_at(ERRORS, F.lit(1)) == code))
     wide = _one_row(validated, exprs)
     rows = ", ".join(
-        f"{i}, '{code}', f{i}, o{i}" for i, code in enumerate(RULE_CODES, start=1)
+        f"{i}, '{code}', f{i}, o{i}" for i, code in enumerate(codes, start=1)
     )
     return wide.selectExpr(
-        f"stack({len(RULE_CODES)}, {rows}) as (rule_number, rule_code, failed_rows, only_failure_rows)"
+        f"stack({len(codes)}, {rows}) as (rule_number, rule_code, failed_rows, only_failure_rows)"
     ).select(
         F.col("rule_number").cast("int"),
         "rule_code",
@@ -398,13 +399,13 @@ def daily_kpi_reconciliation(daily: DataFrame, app360: DataFrame) -> DataFrame:
         app360,
         {
             "direct_total_applications": F.count(F.lit(1)),
-            "direct_approved_applications": F.count_if(APPROVED),
-            "direct_rejected_applications": F.count_if(DECLINED),
-            "direct_defaulted_approved": F.count_if(APPROVED & DEFAULTED),
-            "direct_confirmed_fraud": F.count_if(FRAUD),
+            "direct_approved_applications": F.count_if(approved()),
+            "direct_rejected_applications": F.count_if(declined()),
+            "direct_defaulted_approved": F.count_if(approved() & defaulted()),
+            "direct_confirmed_fraud": F.count_if(fraud()),
             "d_req": _money_sum(F.col("requested_amount")),
-            "d_app": _money_sum(F.col("approved_amount"), APPROVED),
-            "d_exp": _money_sum(F.col("approved_amount"), APPROVED & DEFAULTED),
+            "d_app": _money_sum(F.col("approved_amount"), approved()),
+            "d_exp": _money_sum(F.col("approved_amount"), approved() & defaulted()),
         },
     )
     pairs = []
@@ -487,13 +488,13 @@ def _direct_counts(app360: DataFrame) -> DataFrame:
         app360,
         {
             "d_rows": F.count(F.lit(1)),
-            "d_approved": F.count_if(APPROVED),
-            "d_rejected": F.count_if(DECLINED),
-            "d_fraud": F.count_if(FRAUD),
+            "d_approved": F.count_if(approved()),
+            "d_rejected": F.count_if(declined()),
+            "d_fraud": F.count_if(fraud()),
             "d_requested": _money_sum(F.col("requested_amount")),
-            "d_approved_amount": _money_sum(F.col("approved_amount"), APPROVED),
-            "d_fraud_requested": _money_sum(F.col("requested_amount"), FRAUD),
-            "d_fraud_approved": _money_sum(F.col("approved_amount"), APPROVED & FRAUD),
+            "d_approved_amount": _money_sum(F.col("approved_amount"), approved()),
+            "d_fraud_requested": _money_sum(F.col("requested_amount"), fraud()),
+            "d_fraud_approved": _money_sum(F.col("approved_amount"), approved() & fraud()),
         },
     )
 

@@ -153,7 +153,8 @@ def _boolean(c: str, optional: bool) -> Column:
     return F.col(c).isNull() & blank_to_null(F.col(f"{RAW_STRUCT}.{c}")).isNotNull()
 
 
-_TWO_PLACE = [c for c, (_, s) in DECIMAL_COLUMNS.items() if s == 2 and DECIMAL_COLUMNS[c][0] == 12]
+# Money fields stored as decimal(12,2): at most 10 integer digits.
+_TWO_PLACE = [c for c, spec in DECIMAL_COLUMNS.items() if spec == (12, 2)]
 
 
 def rule_catalogue(outcomes_optional: bool = False) -> list[tuple[str, Column]]:
@@ -235,7 +236,9 @@ def rule_catalogue(outcomes_optional: bool = False) -> list[tuple[str, Column]]:
     ]
 
 
-RULE_CODES: tuple[str, ...] = tuple(code for code, _ in rule_catalogue())
+def rule_codes() -> tuple[str, ...]:
+    """Codes of the rule catalogue in order (needs an active session)."""
+    return tuple(code for code, _ in rule_catalogue())
 
 
 def evaluate_rules(
