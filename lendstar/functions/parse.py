@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from lendstar.schema import FALSE_TOKENS, PARSED_DECIMAL, TRUE_TOKENS
 
 # Java's \s is exactly [ \t\n\x0B\f\r]; \d is ASCII digits only.  \z anchors at
-# the very end (Java's $ would also match before a final newline).
-_INTEGER_SHAPE = r"^\s*([+-]?\d+)\s*\z"
-_DECIMAL_SHAPE = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*\z"
-_DATE_SHAPE = r"^\s*(\d{4})-(\d{1,2})-(\d{1,2})\s*\z"
+# the very end (Java's $ would also match before a final newline).  A value of
+# the right shape is then handed to Spark's cast, which trims that white space
+# itself; the shape check keeps out everything else the cast would accept.
+_INTEGER_SHAPE = r"^\s*[+-]?\d+\s*\z"
+_DECIMAL_SHAPE = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
+_DATE_SHAPE = r"^\s*\d{4}-\d{1,2}-\d{1,2}\s*\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -44,8 +46,8 @@ def clean_lower(c: str | Column) -> Column:
 
 def parse_int(c: str | Column) -> Column:
     """Optional sign and decimal digits in the 32-bit range; '12.7', '1e3' give NULL."""
-    digits = F.regexp_extract(_col(c), _INTEGER_SHAPE, 1)
-    return F.when(digits != F.lit(""), digits.try_cast("int"))
+    col = _col(c)
+    return F.when(col.rlike(_INTEGER_SHAPE), col.try_cast("int"))
 
 
 def parse_decimal(c: str | Column) -> Column:
@@ -54,8 +56,8 @@ def parse_decimal(c: str | Column) -> Column:
     Decimal commas, currency signs, NaN and Infinity do not match the shape; values
     of 10^20 or more overflow the type and become NULL.
     """
-    number = F.regexp_extract(_col(c), _DECIMAL_SHAPE, 1)
-    return F.when(number != F.lit(""), number.try_cast(PARSED_DECIMAL))
+    col = _col(c)
+    return F.when(col.rlike(_DECIMAL_SHAPE), col.try_cast(PARSED_DECIMAL))
 
 
 def parse_bool(c: str | Column) -> Column:
@@ -69,11 +71,7 @@ def parse_bool(c: str | Column) -> Column:
 def parse_date(c: str | Column) -> Column:
     """A real calendar date written year-month-day with a four-digit year."""
     col = _col(c)
-    year = F.regexp_extract(col, _DATE_SHAPE, 1)
-    month = F.regexp_extract(col, _DATE_SHAPE, 2)
-    day = F.regexp_extract(col, _DATE_SHAPE, 3)
-    canonical = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(year != F.lit(""), canonical.try_cast("date"))
+    return F.when(col.rlike(_DATE_SHAPE), col.try_cast("date"))
 
 
 def is_bool_token_or_blank(c: str | Column) -> Column:

@@ -25,7 +25,6 @@ from lendstar.functions.parse import (
     parse_decimal,
     parse_int,
 )
-from lendstar.operators.keys import hash_keys
 from lendstar.schema import (
     BOOLEAN_COLUMNS,
     BUSINESS_COLUMNS,
@@ -272,6 +271,13 @@ def rule_evaluation(validated: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- split
 
 
+def row_ids() -> Column:
+    """Unique positive row ids without a shuffle (partition index in the high
+    bits, row position in the low bits).  Only uniqueness is promised; a
+    projection, so readers that do not need the id prune it away."""
+    return F.monotonically_increasing_id() + F.lit(1)
+
+
 def store_values(df: DataFrame) -> list[Column]:
     """The 42 business fields narrowed to their stored types (half-up rounding)."""
     return [F.col(c).cast(stored_type(c)).alias(c) for c in BUSINESS_COLUMNS]
@@ -285,9 +291,8 @@ def accept_valid(validated: DataFrame, loaded_at) -> DataFrame:
         F.col("ingested_at").alias("raw_ingested_at"),
         F.lit(loaded_at).cast("timestamp_ntz").alias("staging_loaded_at"),
     )
-    keyed = hash_keys(valid, ["application_id"], "staging_record_id")
-    return keyed.select(
-        "staging_record_id",
+    return valid.select(
+        row_ids().alias("staging_record_id"),
         *BUSINESS_COLUMNS,
         "source_file",
         "raw_ingested_at",
@@ -306,9 +311,8 @@ def quarantine(validated: DataFrame, rejected_at) -> DataFrame:
         F.col("ingested_at").alias("raw_ingested_at"),
         F.lit(rejected_at).cast("timestamp_ntz").alias("rejected_at"),
     )
-    keyed = hash_keys(rejected, ["raw_record", "rejection_reason"], "rejection_id")
-    return keyed.select(
-        "rejection_id",
+    return rejected.select(
+        row_ids().alias("rejection_id"),
         "application_id",
         "customer_id",
         "raw_record",

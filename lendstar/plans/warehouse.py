@@ -47,6 +47,49 @@ MART_VIEWS = {
 }
 
 
+class _LazyDimensions:
+    """The six dimensions, each built on first use and, when the warehouse
+    checkpoints, materialised once so every consumer in a plan reads the same
+    rows (and keys) instead of rebuilding them."""
+
+    def __init__(self, wh: "Warehouse"):
+        self._wh = wh
+
+    def _done(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if self._wh.checkpoint else df
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        return self._done(dimensions.calendar_dimension(self._wh.staging))
+
+    @cached_property
+    def customer(self) -> DataFrame:
+        # Cut points for the customer keys come from a one-column scan of the
+        # feed rather than from the validated rows.
+        raw = self._wh.raw
+        cuts = keys.range_cuts(
+            raw.select(clean_id("customer_id").alias("customer_id")),
+            min(keys.default_buckets(raw), 1024),
+        )
+        return self._done(dimensions.customer_dimension(self._wh.staging, cuts))
+
+    @cached_property
+    def location(self) -> DataFrame:
+        return self._done(dimensions.location_dimension(self._wh.staging))
+
+    @cached_property
+    def channel(self) -> DataFrame:
+        return self._done(dimensions.channel_dimension(self._wh.staging))
+
+    @cached_property
+    def credit_profile(self) -> DataFrame:
+        return self._done(dimensions.credit_profile_dimension(self._wh.staging))
+
+    @cached_property
+    def digital_risk(self) -> DataFrame:
+        return self._done(dimensions.digital_risk_dimension(self._wh.staging))
+
+
 class Warehouse:
     """The layers of one full refresh of an application feed.
 
@@ -121,25 +164,12 @@ class Warehouse:
     # ------------------------------------------------------------ star
     @cached_property
     def dims(self) -> star.Dimensions:
-        s = self.staging
-        # Cut points for the customer keys come from a one-column scan of the
-        # feed rather than from the validated rows.
-        cuts = keys.range_cuts(
-            self.raw.select(clean_id("customer_id").alias("customer_id")),
-            min(keys.default_buckets(self.raw), 1024),
-        )
-        return star.Dimensions(
-            calendar=dimensions.calendar_dimension(s),
-            customer=dimensions.customer_dimension(s, cuts),
-            location=dimensions.location_dimension(s),
-            channel=dimensions.channel_dimension(s),
-            credit_profile=dimensions.credit_profile_dimension(s),
-            digital_risk=dimensions.digital_risk_dimension(s),
-        )
+        return _LazyDimensions(self)
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return star.resolve_keys(self.staging, self.dims)
+        resolved = star.resolve_keys(self.staging, self.dims)
+        return resolved.checkpoint(eager=True) if self.checkpoint else resolved
 
     @cached_property
     def fact(self) -> DataFrame:
