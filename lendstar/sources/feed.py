@@ -84,6 +84,10 @@ def read_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(AUDIT_SCHEMA).parquet(table_path(tables_dir, AUDIT_TABLE))
 
 
+# Stands in for a quoted empty field while Spark parses, so it stays apart from NULL.
+_QUOTED_EMPTY = "\u0000quoted-empty\u0000"
+
+
 def ingest_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read delivered CSV files into the 42 business fields, unchanged.
 
@@ -92,16 +96,21 @@ def ingest_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataF
     quoted line breaks at the price of one task per file.
     """
     text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in BUSINESS_COLUMNS])
-    return (
+    lines = (
         spark.read.schema(text_schema)
         .option("header", True)
         .option("enforceSchema", True)
         .option("escape", '"')
         .option("multiLine", multiline)
         .option("mode", "FAILFAST")
-        .option("emptyValue", "")
+        .option("emptyValue", _QUOTED_EMPTY)
         .csv(path)
     )
+    # An unquoted empty field is NULL; a quoted empty field is empty text.
+    return lines.select(
+        *[F.when(F.col(c) == F.lit(_QUOTED_EMPTY), F.lit("")).otherwise(F.col(c)).alias(c) for c in BUSINESS_COLUMNS],
+        "_metadata",
+    )
 
 
 def stamp_lineage(df: DataFrame, source_file=None, ingested_at=None) -> DataFrame:
