@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lendstar.functions.measures import aggregate_measures
 from lendstar.operators import incremental as inc
 from lendstar.operators import marts, outcomes
-from lendstar.session import checkpoint_root, work_dir
+from lendstar.session import work_dir
 from lendstar.sources.feed import read_applications, read_outcome_reports, spread
-from lendstar.sources.tables import append_table, read_table
+from lendstar.sources.tables import append_table, materialize, read_table
 
 
 class IncrementalLoad:
@@ -33,10 +33,7 @@ class IncrementalLoad:
     @cached_property
     def validated(self) -> DataFrame:
         validated = inc.validate_files(spread(self.raw))
-        if self.checkpoint:
-            checkpoint_root(self.raw.sparkSession)
-            validated = validated.checkpoint(eager=True)
-        return validated
+        return materialize(validated, "validated-per-file") if self.checkpoint else validated
 
     @cached_property
     def files(self) -> DataFrame:

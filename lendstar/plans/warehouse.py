@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from lendstar.functions.parse import clean_id
 from lendstar.operators import checks, dimensions, keys, marts, star, validation
 from lendstar.schema import CUSTOMER_ATTRIBUTES
-from lendstar.session import checkpoint_root
 from lendstar.sources.feed import spread
+from lendstar.sources.tables import materialize
 
 
 def _utc_now() -> datetime:
@@ -55,12 +55,12 @@ class _LazyDimensions:
     def __init__(self, wh: "Warehouse"):
         self._wh = wh
 
-    def _done(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if self._wh.checkpoint else df
+    def _done(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, name) if self._wh.checkpoint else df
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return self._done(dimensions.calendar_dimension(self._wh.staging))
+        return self._done(dimensions.calendar_dimension(self._wh.staging), "dim-calendar")
 
     @cached_property
     def customer(self) -> DataFrame:
@@ -71,32 +71,33 @@ class _LazyDimensions:
             raw.select(clean_id("customer_id").alias("customer_id")),
             min(keys.default_buckets(raw), 1024),
         )
-        return self._done(dimensions.customer_dimension(self._wh.staging, cuts))
+        return self._done(dimensions.customer_dimension(self._wh.staging, cuts), "dim-customer")
 
     @cached_property
     def location(self) -> DataFrame:
-        return self._done(dimensions.location_dimension(self._wh.staging))
+        return self._done(dimensions.location_dimension(self._wh.staging), "dim-location")
 
     @cached_property
     def channel(self) -> DataFrame:
-        return self._done(dimensions.channel_dimension(self._wh.staging))
+        return self._done(dimensions.channel_dimension(self._wh.staging), "dim-channel")
 
     @cached_property
     def credit_profile(self) -> DataFrame:
-        return self._done(dimensions.credit_profile_dimension(self._wh.staging))
+        return self._done(dimensions.credit_profile_dimension(self._wh.staging), "dim-credit-profile")
 
     @cached_property
     def digital_risk(self) -> DataFrame:
-        return self._done(dimensions.digital_risk_dimension(self._wh.staging))
+        return self._done(dimensions.digital_risk_dimension(self._wh.staging), "dim-digital-risk")
 
 
 class Warehouse:
     """The layers of one full refresh of an application feed.
 
-    With ``checkpoint`` the validated rows are parsed once and written to the
-    session's checkpoint folder; staging, quarantine and every dimension then
-    start from those files instead of re-parsing the feed in each branch of a
-    plan, and a lost executor costs only the work after the checkpoint.
+    With ``checkpoint`` the validated rows are parsed once and written as a
+    Parquet table under the session's checkpoint folder; staging, quarantine and
+    every dimension then start from those files instead of re-parsing the feed
+    in each branch of a plan, read only the columns they use, and a lost
+    executor costs only the work after the write.
     """
 
     def __init__(self, raw: DataFrame, run: RunContext | None = None, checkpoint: bool = True):
@@ -148,10 +149,7 @@ class Warehouse:
     @cached_property
     def validated(self) -> DataFrame:
         validated = validation.evaluate_rules(spread(self.raw))
-        if self.checkpoint:
-            checkpoint_root(self.raw.sparkSession)
-            validated = validated.checkpoint(eager=True)
-        return validated
+        return materialize(validated, "validated") if self.checkpoint else validated
 
     @cached_property
     def staging(self) -> DataFrame:
@@ -169,7 +167,7 @@ class Warehouse:
     @cached_property
     def resolved(self) -> DataFrame:
         resolved = star.resolve_keys(self.staging, self.dims)
-        return resolved.checkpoint(eager=True) if self.checkpoint else resolved
+        return materialize(resolved, "resolved") if self.checkpoint else resolved
 
     @cached_property
     def fact(self) -> DataFrame:

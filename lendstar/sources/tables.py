@@ -78,3 +78,18 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
         if version not in self._committed():
             self.spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(self.commits)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in a new folder under the session's
+    checkpoint root and read it back.
+
+    Readers get a columnar table (column pruning, filter pushdown, compression)
+    and no lineage: a lost executor re-runs only the stages after this one.
+    """
+    from lendstar.session import work_dir
+
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
