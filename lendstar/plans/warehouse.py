@@ -48,19 +48,21 @@ MART_VIEWS = {
 
 
 class _LazyDimensions:
-    """The six dimensions, each built on first use and, when the warehouse
-    checkpoints, materialised once so every consumer in a plan reads the same
-    rows (and keys) instead of rebuilding them."""
+    """The six dimensions, each built on first use.  The customer and the two
+    profile snapshots, whose keys cost a shuffle, are written once when the
+    warehouse materialises layers, so every consumer reads the same rows and
+    keys; calendar, states and channels are cheap plans over staging."""
 
     def __init__(self, wh: "Warehouse"):
         self._wh = wh
 
     def _done(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a dimension whose keys cost a shuffle to assign, once."""
         return materialize(df, name) if self._wh.checkpoint else df
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return self._done(dimensions.calendar_dimension(self._wh.staging), "dim-calendar")
+        return dimensions.calendar_dimension(self._wh.staging)
 
     @cached_property
     def customer(self) -> DataFrame:
@@ -75,11 +77,11 @@ class _LazyDimensions:
 
     @cached_property
     def location(self) -> DataFrame:
-        return self._done(dimensions.location_dimension(self._wh.staging), "dim-location")
+        return dimensions.location_dimension(self._wh.staging)
 
     @cached_property
     def channel(self) -> DataFrame:
-        return self._done(dimensions.channel_dimension(self._wh.staging), "dim-channel")
+        return dimensions.channel_dimension(self._wh.staging)
 
     @cached_property
     def credit_profile(self) -> DataFrame:
@@ -115,7 +117,6 @@ class Warehouse:
         "resolved",
         "fact",
         "application_360",
-        "row_view",
         "latest_view",
         "daily_kpis",
         "monthly_kpis",
@@ -148,13 +149,31 @@ class Warehouse:
 
     @cached_property
     def validated(self) -> DataFrame:
-        validated = validation.evaluate_rules(spread(self.raw))
-        return materialize(validated, "validated") if self.checkpoint else validated
+        return validation.evaluate_rules(spread(self.raw))
 
     @cached_property
-    def staging(self) -> DataFrame:
+    def staging_plan(self) -> DataFrame:
+        """Staging as a plan over the feed (nothing written)."""
         return validation.accept_valid(self.validated, self.run.started_at)
 
+    @cached_property
+    def staging(self) -> DataFrame:
+        """Staging written once as a Parquet table when several branches read it.
+
+        Only the typed columns are written: the raw-line struct that the
+        quarantine needs is pruned from this plan.
+        """
+        return materialize(self.staging_plan, "staging") if self.checkpoint else self.staging_plan
+
+    def _shared(self) -> None:
+        """Before building a plan with many branches, write staging once."""
+        self.staging
+
+    def _staging_once(self) -> DataFrame:
+        """Staging for a consumer that reads it once: the stored table if it was
+        already written in this run, else the plan itself."""
+        return self.__dict__.get("staging", self.staging_plan)
+
     @cached_property
     def rejected(self) -> DataFrame:
         return validation.quarantine(self.validated, self.run.started_at)
@@ -178,11 +197,11 @@ class Warehouse:
     def application_360(self) -> DataFrame:
         return marts.application_360(star.view_of(self.resolved))
 
-    @cached_property
+    @property
     def row_view(self) -> DataFrame:
         """Staged rows with state, channel and calendar attributes: what every
         mart that reads no customer attribute needs, without a join."""
-        return star.row_view(self.staging)
+        return star.row_view(self._staging_once())
 
     @cached_property
     def latest_view(self) -> DataFrame:
@@ -191,6 +210,7 @@ class Warehouse:
         latest = self.dims.customer.select(
             "customer_id", *[F.col(a).alias(f"customer_{a}") for a in CUSTOMER_ATTRIBUTES]
         )
+        # The customer dimension has written staging by now; read it from there.
         joined = self.row_view.drop(*CUSTOMER_ATTRIBUTES).join(latest, "customer_id")
         return marts.with_derived_fields(
             joined.withColumns({a: F.col(f"customer_{a}") for a in CUSTOMER_ATTRIBUTES})
@@ -234,6 +254,7 @@ class Warehouse:
         return star.orphan_key_counts(self.fact, self.dims)
 
     def duplicate_key_report(self) -> DataFrame:
+        self._shared()
         layers = [
             (self.staging, "staging"),
             (self.fact, "fact"),
@@ -247,31 +268,39 @@ class Warehouse:
         return out
 
     def null_count_report(self) -> DataFrame:
+        self._shared()
         return checks.null_counts(self.staging, "staging", checks.STAGING_NULL_COLUMNS).unionByName(
             checks.null_counts(self.application_360, "application_360", checks.VIEW_NULL_COLUMNS)
         )
 
     def rule_violation_recheck(self) -> DataFrame:
+        self._shared()
         return checks.violation_counts(
             self.staging, "staging", checks.staging_violation_conditions()
         ).unionByName(checks.violation_counts(self.fact, "fact", checks.fact_violation_conditions()))
 
     def staging_reconciliation(self) -> DataFrame:
+        self._shared()
         return checks.staging_reconciliation(self.raw, self.staging, self.rejected)
 
     def staging_gate(self) -> DataFrame:
+        self._shared()
         return checks.staging_gate(self.raw, self.staging, self.rejected)
 
     def trusted_reconciliation(self) -> DataFrame:
+        self._shared()
         return checks.trusted_reconciliation(self.staging, self.fact, self.dims)
 
     def trusted_gate(self) -> DataFrame:
+        self._shared()
         return checks.trusted_gate(self.staging, self.fact, self.orphan_key_counts)
 
     def grain_check(self) -> DataFrame:
+        self._shared()
         return checks.grain_check(self.fact, self.application_360, self.model_training_dataset)
 
     def layer_row_counts(self) -> DataFrame:
+        self._shared()
         return checks.layer_row_counts(
             self.fact,
             self.application_360,
@@ -283,6 +312,7 @@ class Warehouse:
 
     def analytics_gate(self) -> DataFrame:
         """Gate 3: one verdict per analytics check, observed as decimal(22,2)."""
+        self._shared()
         spark = self.raw.sparkSession
         self.publish_marts()
         missing_views = sum(1 for v in MART_VIEWS if not spark.catalog.tableExists(v))
