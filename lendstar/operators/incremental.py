@@ -176,14 +176,18 @@ def batch_reconciliation(validated: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
-def merge_customers(rows: DataFrame, state: DataFrame | None = None) -> DataFrame:
+def merge_customers(
+    rows: DataFrame, state: DataFrame | None = None, all_keys: DataFrame | None = None
+) -> DataFrame:
     """Customer state after the valid ``rows`` (with ``file_rank``).
 
     Attributes come from the customer's row with the greatest application date,
     then the latest file; the state keeps that row's recency in ``recency`` so a
     later batch of older rows cannot overwrite it.  A known customer keeps its
     key; customers first seen in ``rows`` get keys after the current maximum, in
-    order of the file that first brought them, then customer_id.
+    order of the file that first brought them, then customer_id.  ``state`` may
+    be just the customers ``rows`` touch; ``all_keys`` then supplies every key
+    already given out.
     """
     recency = F.struct(F.col("application_date"), F.col(_RANK), F.col("application_id"))
     candidates = rows.select("customer_id", *CUSTOMER_ATTRIBUTES, recency.alias("recency"))
@@ -198,7 +202,10 @@ def merge_customers(rows: DataFrame, state: DataFrame | None = None) -> DataFram
         keyed = ordered_keys(latest.join(first_seen, "customer_id"), ["__first_rank", "customer_id"], "customer_key")
         return keyed.select("customer_key", "customer_id", *CUSTOMER_ATTRIBUTES, "recency")
     known = state.select("customer_id", "customer_key")
-    offset = state.agg(F.coalesce(F.max("customer_key"), F.lit(0)).alias("__offset"))
+    # New keys continue after the largest key of the whole dimension, which may
+    # hold more customers than the part of it passed in as ``state``.
+    keys_so_far = state.select("customer_key") if all_keys is None else all_keys
+    offset = keys_so_far.agg(F.coalesce(F.max("customer_key"), F.lit(0)).alias("__offset"))
     fresh = latest.join(known, "customer_id", "left_anti").join(first_seen, "customer_id")
     new_keys = ordered_keys(fresh, ["__first_rank", "customer_id"], "__new_key").crossJoin(offset).select(
         (F.col("__new_key") + F.col("__offset")).cast("bigint").alias("customer_key"),

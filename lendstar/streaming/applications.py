@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from lendstar.operators import incremental as inc
 from lendstar.schema import BUSINESS_COLUMNS, RAW_SCHEMA, stored_type
-from lendstar.sources.tables import VersionedTable
+from lendstar.sources.tables import BucketedTable, materialize
 
 PIPELINE = "credit_incremental"
 
@@ -35,16 +35,16 @@ class ApplicationStreamStore:
     root: str
 
     @property
-    def state(self) -> VersionedTable:
-        return VersionedTable(self.spark, os.path.join(self.root, "applications"))
+    def state(self) -> BucketedTable:
+        return BucketedTable(self.spark, os.path.join(self.root, "applications"), "application_id")
 
     @property
-    def customers(self) -> VersionedTable:
-        return VersionedTable(self.spark, os.path.join(self.root, "customers"))
+    def customers(self) -> BucketedTable:
+        return BucketedTable(self.spark, os.path.join(self.root, "customers"), "customer_id")
 
     @property
-    def applied_files(self) -> VersionedTable:
-        return VersionedTable(self.spark, os.path.join(self.root, "applied_files"))
+    def applied_files(self) -> str:
+        return os.path.join(self.root, "applied_files")
 
     @property
     def quarantine(self) -> str:
@@ -95,34 +95,59 @@ def _audit_rows(reconciliation: DataFrame, batch_id: int) -> DataFrame:
     return running.unionByName(closing)
 
 
+def _applied(store: ApplicationStreamStore) -> DataFrame | None:
+    try:
+        return store.spark.read.parquet(store.applied_files)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+
+
 def apply_batch(store: ApplicationStreamStore, batch: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch of feed lines to the stored state (idempotent)."""
-    state = store.state.read(before=batch_id)
-    customers = store.customers.read(before=batch_id)
-    applied = store.applied_files.read(before=batch_id)
+    """Apply one micro-batch of feed lines to the stored state.
+
+    Only the state buckets holding the batch's applications (and customers) are
+    read and rewritten.  Files already applied are skipped; a file is recorded
+    as applied only after the state holds it, and re-applying a file's rows to
+    a state that already holds them changes nothing, so a batch replayed after
+    a crash lands exactly once.
+    """
+    applied = _applied(store)
     if applied is not None:
-        batch = batch.join(applied, batch["source_file"].eqNullSafe(applied["source_file"]), "left_anti")
-    validated = inc.validate_files(batch).cache()
-    try:
-        files = inc.file_order(batch)
-        valid = inc.valid_rows(validated, files)
-        classified = inc.classify_changes(valid, state)
-        new_state = inc.current_state(classified, state).select(*inc.STATE_COLUMNS)
-        store.state.write(new_state, batch_id)
-        store.customers.write(inc.merge_customers(valid, customers), batch_id)
+        batch = batch.join(applied.select("source_file"), "source_file", "left_anti")
+    validated = materialize(inc.validate_files(batch), "stream-batch")
+    files = inc.file_order(batch)
+    valid = inc.valid_rows(validated, files)
+    app_buckets = store.state.touched(valid)
+    if app_buckets:
+        state = store.state.read(app_buckets)
+        # Written once: the new state and the reconciliation both read this
+        # snapshot, never the state files the rewrite replaces.
+        classified = materialize(inc.classify_changes(valid, state), "stream-classified")
+        store.state.replace_buckets(inc.current_state(classified, state).select(*inc.STATE_COLUMNS))
         reconciliation = inc.batch_reconciliation(validated, inc.change_actions(classified))
-        _audit_rows(reconciliation, batch_id).write.mode("overwrite").parquet(
-            os.path.join(store.audit, f"batch={batch_id}")
+    else:
+        reconciliation = inc.batch_reconciliation(validated, valid.select("source_file", "application_id").withColumn("action", F.lit(None).cast("string")).limit(0))
+    customer_buckets = store.customers.touched(valid)
+    if customer_buckets:
+        known = store.customers.read()
+        offset_source = None if known is None else known.select("customer_key")
+        merged = inc.merge_customers(
+            valid,
+            None if known is None else store.customers.read(customer_buckets),
+            offset_source,
         )
-        inc.rejected_raw(validated).write.mode("overwrite").parquet(
-            os.path.join(store.quarantine, f"batch={batch_id}")
-        )
-        done = files.select("source_file")
-        if applied is not None:
-            done = done.unionByName(applied)
-        store.applied_files.write(done.distinct(), batch_id)
-    finally:
-        validated.unpersist()
+        store.customers.replace_buckets(merged)
+    _audit_rows(reconciliation, batch_id).write.mode("overwrite").parquet(
+        os.path.join(store.audit, f"batch={batch_id}")
+    )
+    inc.rejected_raw(validated).write.mode("overwrite").parquet(
+        os.path.join(store.quarantine, f"batch={batch_id}")
+    )
+    files.select("source_file", F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode("append").parquet(
+        store.applied_files
+    )
 
 
 def run_application_stream(
@@ -149,7 +174,7 @@ def run_application_stream(
     state = store.state.read()
     if state is None:
         return spark.createDataFrame([], STATE_SCHEMA)
-    return state
+    return state.select(*STATE_SCHEMA.fieldNames())
 
 
 STATE_SCHEMA = T.StructType(

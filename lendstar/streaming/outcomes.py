@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lendstar.operators import outcomes
 from lendstar.sources.feed import OUTCOME_SCHEMA
-from lendstar.sources.tables import VersionedTable
+from lendstar.sources.tables import BucketedTable, materialize
 
 
 def well_formed(reports: DataFrame) -> DataFrame:
@@ -32,13 +32,20 @@ def well_formed(reports: DataFrame) -> DataFrame:
     )
 
 
-def fold_batch(winners: VersionedTable, batch: DataFrame, batch_id: int) -> None:
-    """Fold one micro-batch of reports into the stored winners (idempotent)."""
-    previous = winners.read(before=batch_id)
-    current = outcomes.winning_reports(well_formed(batch))
+def fold_batch(winners: BucketedTable, batch: DataFrame, batch_id: int) -> None:
+    """Fold one micro-batch of reports into the stored winners.
+
+    Only the buckets of the batch's applications are read and rewritten.
+    Folding is a maximum, so re-folding a replayed batch changes nothing.
+    """
+    current = materialize(outcomes.winning_reports(well_formed(batch)), "outcome-batch")
+    touched = winners.touched(current)
+    if not touched:
+        return
+    previous = winners.read(touched)
     if previous is not None:
         current = outcomes.combine_winners(previous, current)
-    winners.write(current, batch_id)
+    winners.replace_buckets(current)
 
 
 def run_outcome_stream(
@@ -49,7 +56,7 @@ def run_outcome_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame | None:
     """Consume every report file now available; the stored winners."""
-    winners = VersionedTable(spark, os.path.join(root, "outcome_winners"))
+    winners = BucketedTable(spark, os.path.join(root, "outcome_winners"), "application_id")
     reader = spark.readStream.schema(OUTCOME_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
