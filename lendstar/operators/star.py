@@ -1,9 +1,9 @@
 """The application fact and joins across the star.
 
 The fact resolves six keys for every staged application.  States and channels
-join by broadcast (their dimensions are bounded by a code domain); customers and
-the two fact-sized profile snapshots join by shuffle, where AQE splits a
-partition made large by a hot customer.  The date key is the date itself as
+join by broadcast (their dimensions are bounded by a code domain); customers
+join with hot customers split off (:mod:`lendstar.operators.skew`); the two
+fact-sized profile snapshots join by shuffle.  The date key is the date itself as
 yyyymmdd, so it needs no lookup.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lendstar.functions.calendar import calendar_fields, date_key
 from lendstar.operators.dimensions import channel_group_of, region_of
 from lendstar.operators.keys import hash_keys
+from lendstar.operators.skew import join_unique_dimension
 from lendstar.schema import (
     COUNTRY,
     CREDIT_PROFILE_ATTRIBUTES,
@@ -71,11 +72,11 @@ def resolve_keys(staging: DataFrame, dims: Dimensions) -> DataFrame:
     projections of this frame.  A row matching no dimension row is dropped by
     the inner joins; the trusted reconciliation detects the loss.
     """
-    joined = (
-        staging.join(F.broadcast(dims.location), "uf")
-        .join(F.broadcast(dims.channel), "channel")
-        .join(dims.customer.select("customer_id", "customer_key", *[F.col(a).alias(f"customer_{a}") for a in CUSTOMER_ATTRIBUTES]), "customer_id")
+    customers = dims.customer.select(
+        "customer_id", "customer_key", *[F.col(a).alias(f"customer_{a}") for a in CUSTOMER_ATTRIBUTES]
     )
+    located = staging.join(F.broadcast(dims.location), "uf").join(F.broadcast(dims.channel), "channel")
+    joined = join_unique_dimension(located, customers, "customer_id")
     joined = lookup_snapshot_key(
         joined, dims.credit_profile, CREDIT_PROFILE_ATTRIBUTES, "credit_profile_key"
     )

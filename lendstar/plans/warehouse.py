@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lendstar.functions.parse import clean_id
 from lendstar.operators import checks, dimensions, keys, marts, star, validation
+from lendstar.operators.skew import join_unique_dimension
 from lendstar.schema import CUSTOMER_ATTRIBUTES
 from lendstar.sources.feed import spread
 from lendstar.sources.tables import materialize
@@ -211,7 +212,7 @@ class Warehouse:
             "customer_id", *[F.col(a).alias(f"customer_{a}") for a in CUSTOMER_ATTRIBUTES]
         )
         # The customer dimension has written staging by now; read it from there.
-        joined = self.row_view.drop(*CUSTOMER_ATTRIBUTES).join(latest, "customer_id")
+        joined = join_unique_dimension(self.row_view.drop(*CUSTOMER_ATTRIBUTES), latest, "customer_id")
         return marts.with_derived_fields(
             joined.withColumns({a: F.col(f"customer_{a}") for a in CUSTOMER_ATTRIBUTES})
         )

@@ -91,3 +91,18 @@ def test_small_table_keys(spark):
     df = spark.createDataFrame([("SP",), ("AC",), ("ZZ",)], "uf string")
     got = {r["uf"]: r["k"] for r in small_table_keys(df, ["uf"], "k").collect()}
     assert got == {"AC": 1, "SP": 2, "ZZ": 3}
+
+
+def test_hot_key_join_equals_plain_join(spark):
+    from lendstar.operators.skew import hot_keys, join_unique_dimension
+
+    # Made-up facts: key 0 holds half of all rows, a few rows have no key.
+    facts = spark.range(4000).select(
+        F.when(F.col("id") % 2 == 0, F.lit(0)).when(F.col("id") % 97 == 1, F.lit(None)).otherwise(F.col("id") % 300).alias("k"),
+        F.col("id"),
+    )
+    dim = spark.range(300).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
+    assert 0 in hot_keys(facts, "k", 100)
+    split = join_unique_dimension(facts, dim, "k", 100)
+    plain = facts.join(dim, "k")
+    assert sorted(map(tuple, split.select("id", "k", "v").collect())) == sorted(map(tuple, plain.select("id", "k", "v").collect()))
