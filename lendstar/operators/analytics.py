@@ -98,10 +98,10 @@ def portfolio_growth(staging: DataFrame) -> DataFrame:
         "originated_amount",
         F.sum("originated_amount").over(running).cast("decimal(24,2)").alias("cumulative_originated_amount"),
         F.sum("approved_loans").over(running).alias("cumulative_approved_loans"),
-        F.when(month_gap == 1, F.round((F.col("originated_amount") / prev - 1) * 100, 2)).alias(
+        F.when(month_gap == 1, F.round((F.try_divide(F.col("originated_amount"), prev) - 1) * 100, 2)).alias(
             "month_over_month_growth_pct"
         ),
-        F.when(year_gap == 12, F.round((F.col("originated_amount") / year_ago - 1) * 100, 2)).alias(
+        F.when(year_gap == 12, F.round((F.try_divide(F.col("originated_amount"), year_ago) - 1) * 100, 2)).alias(
             "year_over_year_growth_pct"
         ),
     ).orderBy("month")
@@ -147,7 +147,7 @@ def _interest_income() -> Column:
     p = F.col("approved_amount").cast("double")
     r = F.col("interest_rate_monthly").cast("double")
     n = F.col("term_months").cast("double")
-    payment = F.when(r > 0, p * r / (1 - F.pow(1 + r, -n))).otherwise(p / n)
+    payment = F.when(r > 0, F.try_divide(p * r, 1 - F.pow(1 + r, -n))).otherwise(F.try_divide(p, n))
     return payment * n - p
 
 
@@ -158,7 +158,7 @@ def expected_loss(current: DataFrame, segment: list[str], lgd: float = DEFAULT_L
     known; EAD is the approved amount; LGD is a parameter.
     """
     inputs = _loss_inputs(current, segment)
-    pd_ = F.when(F.col("matured_loans") > 0, F.col("defaulted_loans") / F.col("matured_loans"))
+    pd_ = F.try_divide(F.col("defaulted_loans"), F.col("matured_loans"))
     return inputs.select(
         *segment,
         "approved_loans",
@@ -176,7 +176,7 @@ def expected_loss(current: DataFrame, segment: list[str], lgd: float = DEFAULT_L
 def risk_adjusted_return(current: DataFrame, segment: list[str], lgd: float = DEFAULT_LGD) -> DataFrame:
     """Scheduled interest minus expected loss, relative to exposure, per segment."""
     inputs = _loss_inputs(current, segment)
-    pd_ = F.when(F.col("matured_loans") > 0, F.col("defaulted_loans") / F.col("matured_loans"))
+    pd_ = F.try_divide(F.col("defaulted_loans"), F.col("matured_loans"))
     el = pd_ * F.lit(lgd) * F.col("exposure")
     return inputs.select(
         *segment,
@@ -185,6 +185,8 @@ def risk_adjusted_return(current: DataFrame, segment: list[str], lgd: float = DE
         F.round("expected_interest", 2).alias("expected_interest"),
         F.round(el, 2).alias("expected_loss"),
         F.round(F.col("expected_interest") - el, 2).alias("risk_adjusted_income"),
-        F.round((F.col("expected_interest") - el) / F.col("exposure") * 100, 4).alias("risk_adjusted_return_pct"),
-        F.round(F.col("expected_interest") / F.col("exposure") * 100, 4).alias("gross_yield_pct"),
+        F.round(F.try_divide(F.col("expected_interest") - el, F.col("exposure")) * 100, 4).alias(
+            "risk_adjusted_return_pct"
+        ),
+        F.round(F.try_divide(F.col("expected_interest"), F.col("exposure")) * 100, 4).alias("gross_yield_pct"),
     ).orderBy(*segment)
