@@ -323,6 +323,22 @@ SELECT s.application_date, count(*) AS applications, count(DISTINCT s.customer_i
 FROM staging s LEFT JOIN (SELECT d, count(*) n FROM firsts GROUP BY d) f ON f.d = s.application_date
 GROUP BY s.application_date"""
 
+CUSTOMER_DIMENSION = f"""WITH {STAGING_CTES},
+latest AS (
+  SELECT * FROM staging
+  QUALIFY row_number() OVER (
+    PARTITION BY customer_id ORDER BY application_date DESC, raw_ingested_at DESC, application_id DESC) = 1
+)
+SELECT CAST(row_number() OVER (ORDER BY customer_id) AS BIGINT) AS customer_key, customer_id, age, gender, education,
+  employment_type, months_employed, monthly_income, marital_status, dependents, housing_status,
+  bank_relationship_months, credit_history_months
+FROM latest"""
+
+FACT_SAMPLE = f"""WITH {STAGING_CTES}
+SELECT application_id, application_date, customer_id, uf, channel, requested_amount, approved, default_90d,
+  fraud_confirmed
+FROM staging ORDER BY application_date, application_id LIMIT 10"""
+
 BATCH_HISTORY = """WITH runs AS (
   SELECT * FROM (SELECT DISTINCT * FROM batch_control WHERE pipeline_name = 'credit_incremental')
   QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY completed_at DESC NULLS LAST, status) = 1
@@ -349,5 +365,7 @@ REFERENCE_SQL: dict[str, str] = {
     "channel_dimension": CHANNEL_DIMENSION,
     "calendar_dimension": CALENDAR_DIMENSION,
     "distinct_customers_daily": DISTINCT_CUSTOMERS_DAILY,
+    "customer_dimension": CUSTOMER_DIMENSION,
+    "fact_sample": FACT_SAMPLE,
     "batch_history": BATCH_HISTORY,
 }
