@@ -95,12 +95,6 @@ def rounded_ratio(numerator: Column, denominator: Column, scale: int, precision:
     return F.when(d > 0, (signed / F.lit(10**scale)).cast(T.DecimalType(precision, scale)))
 
 
-def sum_or_zero(value: Column, condition: Column | None = None, dtype: str = "decimal(22,2)") -> Column:
-    """Sum of value over rows meeting condition; 0, not NULL, when there are none."""
-    picked = value if condition is None else F.when(condition, value)
-    return F.coalesce(F.sum(picked), F.lit(0)).cast(dtype)
-
-
 @dataclass(frozen=True)
 class Measure:
     """A named mart measure.

@@ -73,8 +73,3 @@ def parse_date(c: str | Column) -> Column:
     col = _col(c)
     return F.when(col.rlike(_DATE_SHAPE), col.try_cast("date"))
 
-
-def is_bool_token_or_blank(c: str | Column) -> Column:
-    """True when the text is a boolean token, blank or NULL (an unknown outcome)."""
-    col = _col(c)
-    return parse_bool(col).isNotNull() | blank_to_null(col).isNull()

@@ -629,5 +629,6 @@ def layer_row_counts(fact, app360, daily, risk, fraud, training) -> DataFrame:
     )
 
 
-def missing_columns(training: DataFrame) -> int:
+def leakage_column_count(training: DataFrame) -> int:
+    """How many post-decision columns the training view carries (0 when clean)."""
     return sum(1 for c in LEAKAGE_COLUMNS if c in training.columns)

@@ -175,12 +175,6 @@ SEGMENT_MEASURES = (
     "fraud_rate_pct",
 )
 
-# Dimensions each mart reads beyond the fact.
-DAILY_DIMENSIONS: tuple[str, ...] = ()
-RISK_DIMENSIONS = ("credit_profile",)
-FRAUD_DIMENSIONS = ("location", "channel", "digital_risk")
-
-
 def daily_kpis(view: DataFrame) -> DataFrame:
     """KPIs per application date that has applications."""
     keys = ["application_date", "year", "quarter", "month", "month_name", "week_of_year"]

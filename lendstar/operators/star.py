@@ -170,5 +170,3 @@ def orphan_key_counts(fact: DataFrame, dims: Dimensions) -> DataFrame:
         counts = missing if counts is None else counts.crossJoin(missing)
     return counts
 
-
-CUSTOMER_VIEW_COLUMNS = ("customer_key", "customer_id", *CUSTOMER_ATTRIBUTES)

@@ -317,7 +317,7 @@ class Warehouse:
         spark = self.raw.sparkSession
         self.publish_marts()
         missing_views = sum(1 for v in MART_VIEWS if not spark.catalog.tableExists(v))
-        leakage = checks.missing_columns(self.model_training_dataset)
+        leakage = checks.leakage_column_count(self.model_training_dataset)
 
         def prefixed(df: DataFrame, prefix: str) -> DataFrame:
             return df.select(*[F.col(c).cast("decimal(22,2)").alias(f"{prefix}.{c}") for c in df.columns])

@@ -80,7 +80,6 @@ LOWER_CATEGORIES: tuple[str, ...] = (
     "housing_status",
     "loan_purpose",
 )
-TEXT_COLUMNS: tuple[str, ...] = ID_COLUMNS + UPPER_CATEGORIES + LOWER_CATEGORIES
 
 INTEGER_COLUMNS: tuple[str, ...] = (
     "age",
@@ -124,7 +123,6 @@ BOOLEAN_COLUMNS: tuple[str, ...] = (
     "default_90d",
     "fraud_confirmed",
 )
-OUTCOME_COLUMNS: tuple[str, ...] = ("default_90d", "fraud_confirmed")
 DATE_COLUMNS: tuple[str, ...] = ("application_date",)
 
 # Boolean tokens of the feed, compared after trimming spaces and lower-casing.
@@ -257,9 +255,3 @@ def stored_type(column: str) -> T.DataType:
         return T.DateType()
     return T.StringType()
 
-
-def parsed_type(column: str) -> T.DataType:
-    """Spark type a business field has after parsing, before it is narrowed."""
-    if column in DECIMAL_COLUMNS:
-        return PARSED_DECIMAL
-    return stored_type(column)

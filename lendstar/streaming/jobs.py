@@ -9,9 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendstar.functions.measures import aggregate_measures
-from lendstar.operators import marts, outcomes
-from lendstar.plans.incremental import incremental_batch_load
+from lendstar.operators import outcomes
+from lendstar.plans.incremental import current_daily_kpis, incremental_batch_load
 from lendstar.session import work_dir
 from lendstar.streaming.applications import run_application_stream
 from lendstar.streaming.outcomes import current_outcomes, run_outcome_stream
@@ -34,5 +33,4 @@ def streaming_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "daily-stream")
     applications = run_application_stream(spark, tables_dir, root)
     winners = run_outcome_stream(spark, tables_dir, root)
-    current = current_outcomes(applications, winners)
-    return aggregate_measures(current, ["application_date"], marts.DAILY_MEASURES)
+    return current_daily_kpis(current_outcomes(applications, winners))
