@@ -1,4 +1,4 @@
-"""Column contract of the loan-application feed and of the warehouse built from it.
+"""Column specification of the loan-application feed and of the warehouse built from it.
 
 Everything the generic operators need to know about the credit domain is declared
 here as data: the 42 delivered fields in feed order, how each one is typed and
