@@ -5,10 +5,12 @@ applied to the stored application state with the same set-wise rule as the
 batch load (:mod:`lendstar.operators.incremental`), so the state after the
 stream equals the batch result however the files were grouped into batches.
 Per micro-batch the job also writes the quarantined lines and two audit rows
-per file.  State, quarantine and audit are versioned by batch id: a batch
-replayed after a crash rewrites the same version, and files already applied are
-skipped, so each file lands exactly once.  The stream's checkpoint lets a
-restarted query resume after the last committed batch.
+per file, in folders named by batch id.  The application and customer state is
+kept in hash buckets and a batch rewrites only the buckets it touches.  A file
+is recorded as applied after the state holds it and is skipped afterwards; a
+batch replayed after a crash re-applies rows the state may already hold, which
+changes nothing, so each file lands exactly once.  The stream's checkpoint lets
+a restarted query resume after the last committed batch.
 """
 
 from __future__ import annotations
