@@ -339,6 +339,43 @@ SELECT application_id, application_date, customer_id, uf, channel, requested_amo
   fraud_confirmed
 FROM staging ORDER BY application_date, application_id LIMIT 10"""
 
+LAYER_ROW_COUNTS = f"""WITH {STAGING_CTES}
+SELECT count(*) AS fact_rows, count(*) AS application_360_rows,
+  count(DISTINCT application_date) AS daily_kpi_rows, count(DISTINCT risk_band) AS risk_band_rows,
+  (SELECT count(*) FROM (SELECT DISTINCT application_date, uf, channel FROM staging)) AS fraud_monitoring_rows,
+  count(*) AS training_rows
+FROM staging"""
+
+TRUSTED_RECONCILIATION = f"""WITH {STAGING_CTES}
+SELECT count(*) AS staging_rows, count(*) AS fact_rows,
+  count(DISTINCT customer_id) AS customers, count(DISTINCT uf) AS locations, count(DISTINCT channel) AS channels,
+  (SELECT count(*) FROM (SELECT DISTINCT previous_loans, previous_defaults, bureau_inquiries_90d, open_credit_lines,
+     credit_utilization, delinquency_12m, avg_payment_delay_days, monthly_existing_debt, debt_to_income FROM staging))
+    AS credit_profiles,
+  (SELECT count(*) FROM (SELECT DISTINCT digital_behavior_score, device_age_months, email_age_months, phone_verified,
+     document_consistency, ip_risk_score FROM staging)) AS digital_profiles,
+  CAST(date_diff('day', min(application_date), max(application_date)) + 1 AS BIGINT) AS calendar_days,
+  TRUE AS passed
+FROM staging"""
+
+NULL_COUNT_REPORT = f"""WITH {STAGING_CTES}
+SELECT 'staging' AS layer, c AS column_name, n AS null_rows FROM (
+  SELECT 'application_id' c, count(*) FILTER (WHERE application_id IS NULL) n FROM staging UNION ALL
+  SELECT 'customer_id', count(*) FILTER (WHERE customer_id IS NULL) FROM staging UNION ALL
+  SELECT 'application_date', count(*) FILTER (WHERE application_date IS NULL) FROM staging UNION ALL
+  SELECT 'source_file', count(*) FILTER (WHERE source_file IS NULL) FROM staging UNION ALL
+  SELECT 'raw_ingested_at', count(*) FILTER (WHERE raw_ingested_at IS NULL) FROM staging)
+UNION ALL
+SELECT 'application_360', c, n FROM (
+  SELECT 'application_id' c, count(*) FILTER (WHERE application_id IS NULL) n FROM staging UNION ALL
+  SELECT 'application_date', count(*) FILTER (WHERE application_date IS NULL) FROM staging UNION ALL
+  SELECT 'customer_id', count(*) FILTER (WHERE customer_id IS NULL) FROM staging UNION ALL
+  SELECT 'uf', count(*) FILTER (WHERE uf IS NULL) FROM staging UNION ALL
+  SELECT 'channel', count(*) FILTER (WHERE channel IS NULL) FROM staging UNION ALL
+  SELECT 'requested_amount', count(*) FILTER (WHERE requested_amount IS NULL) FROM staging UNION ALL
+  SELECT 'approved', count(*) FILTER (WHERE approved IS NULL) FROM staging UNION ALL
+  SELECT 'risk_band', count(*) FILTER (WHERE risk_band IS NULL) FROM staging)"""
+
 BATCH_HISTORY = """WITH runs AS (
   SELECT * FROM (SELECT DISTINCT * FROM batch_control WHERE pipeline_name = 'credit_incremental')
   QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY completed_at DESC NULLS LAST, status) = 1
@@ -367,5 +404,8 @@ REFERENCE_SQL: dict[str, str] = {
     "distinct_customers_daily": DISTINCT_CUSTOMERS_DAILY,
     "customer_dimension": CUSTOMER_DIMENSION,
     "fact_sample": FACT_SAMPLE,
+    "layer_row_counts": LAYER_ROW_COUNTS,
+    "trusted_reconciliation": TRUSTED_RECONCILIATION,
+    "null_count_report": NULL_COUNT_REPORT,
     "batch_history": BATCH_HISTORY,
 }
