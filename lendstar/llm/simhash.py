@@ -66,11 +66,11 @@ def golay_keys(prints: np.ndarray) -> np.ndarray:
 def spanning_links(prints: np.ndarray, most_bits: int) -> list[tuple[int, int]]:
     """Links that join the given fingerprints into the same components as all
     pairs within ``most_bits`` would, without naming all those pairs."""
-    links = []
+    links, prints = [], prints.view(np.uint64)  # bits of negative numbers would be counted without their sign
     while len(prints) > 1:
         front, prints = [prints[0]], prints[1:]
         while front and len(prints):
-            one = front.pop()
+            one = np.uint64(front.pop())
             close = np.bitwise_count(prints ^ one) <= most_bits
             front += (found := prints[close]).tolist()
             links += [(int(one), x) for x in found.tolist()]
@@ -108,7 +108,8 @@ def near_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
         starts = np.append(0, ends[:-1])
         shared = ends > starts + 1
         links = {x for a, b in zip(starts[shared], ends[shared]) for x in spanning_links(values[a:b], most_bits)}
-        return pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
+        sides = np.array([*links], np.uint64).reshape(-1, 2).view(np.int64).T
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in sides], names=["a", "b"])
 
     return (
         prints.select("print")
