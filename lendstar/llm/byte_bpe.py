@@ -1,20 +1,17 @@
 """Token ids of whole texts by a byte-level BPE tokenizer file.
 
-Tokenisation starts anew before any space that a non-space follows, so a text's
-ids are those of its space-led words in a row.  Words recur, so their ids are
-remembered, up to a bound; new words go through ``tiktoken`` with the
-vocabulary of the tokenizer file.
+``tiktoken`` does the work, with the vocabulary of the tokenizer file: its ids
+are those of the ``tokenizers`` library, at a fraction of the time.
 """
 
 from __future__ import annotations
 
 import json
-import re
 from array import array
+from functools import lru_cache
 
 import tiktoken
 
-WORD_START = re.compile(r" (?=\S)")
 # The word pattern of byte-level BPE tokenizers.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -27,10 +24,8 @@ def byte_symbols() -> dict[str, int]:
     return {chr(x): x for x in plain} | {chr(256 + i): x for i, x in enumerate(others)}
 
 
-class ByteBpe(dict):
-    """Maps a word, without the space before it, to its ids as 4-byte integers."""
-
-    def __init__(self, definition: str, most_words: int = 400_000):
+class ByteBpe:
+    def __init__(self, definition: str):
         """``definition``: the text of a tokenizer's JSON file."""
         spec = json.loads(definition)
         model, words = spec["model"], spec["pre_tokenizer"]
@@ -39,28 +34,15 @@ class ByteBpe(dict):
         special = {x["content"] for x in spec["added_tokens"]}
         symbols = byte_symbols()
         ranks = {bytes(map(symbols.__getitem__, k)): v for k, v in model["vocab"].items() if k not in special}
-        self._encode = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self._most = most_words
+        self.encode = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.id_type = "<u2" if max(model["vocab"].values()) < 1 << 16 else "<u4"
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self._most:
-            self.clear()
-        found = self[word] = array("I", self._encode(" " + word)).tobytes()
-        return found
-
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian 4-byte integers."""
-        first, *words = WORD_START.split(text)
-        return array("I", self._encode(first)).tobytes() + b"".join(map(self.__getitem__, words))
-
-
-_loaded: dict[int, ByteBpe] = {}
+        return array("I", self.encode(text)).tobytes()
 
 
+@lru_cache(maxsize=2)
 def shared_bpe(definition: str) -> ByteBpe:
-    """This process's tokenizer for the definition, with the words it knows so far."""
-    key = hash(definition)
-    if key not in _loaded:
-        _loaded[key] = ByteBpe(definition)
-    return _loaded[key]
+    """This process's tokenizer for the definition."""
+    return ByteBpe(definition)
