@@ -117,7 +117,7 @@ class LanguageModel:
         return names, np.where(known, found[np.arange(len(texts)), best], 0)
 
 
-def train(texts: list[str], marks: list[str], steps: int = 500, rows: int = 256, length: int = 64, rate: float = 0.01) -> LanguageModel:
+def train(texts: list[str], marks: list[str], steps: int = 400, rows: int = 256, length: int = 64, rate: float = 0.01) -> LanguageModel:
     """Train on random pieces of the texts by Adam; every position is a case."""
     languages = sorted(set(marks))
     rng = np.random.default_rng(0)
@@ -156,7 +156,7 @@ def train(texts: list[str], marks: list[str], steps: int = 500, rows: int = 256,
     return model
 
 
-def fit_language(documents: DataFrame, most_rows: int = SAMPLE_ROWS, steps: int = 500) -> LanguageModel:
+def fit_language(documents: DataFrame, most_rows: int = SAMPLE_ROWS, steps: int = 400) -> LanguageModel:
     """Learn from text and lang of at most ``most_rows`` rows, chosen by a hash of
     the id; of each, an excerpt of 400 characters from a random place."""
     place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - EXCERPT, F.lit(1))).cast("int") + 1

@@ -30,12 +30,13 @@ GROUP_ROWS = 200_000
 def sentence_digests(text: str) -> np.ndarray:
     """A 64-bit digest per sentence; repeats differ by their number."""
     seen: dict[str, int] = {}
-    out = []
+    digests, numbers = [], []
     for line in text.split("\n"):
         for sentence in line.split(". "):
             seen[sentence] = number = seen.get(sentence, -1) + 1
-            out.append(xxhash.xxh3_64_intdigest(sentence.encode("utf-8", "surrogatepass"), number))
-    return np.array(out, np.uint64)
+            numbers.append(number)
+            digests.append(xxhash.xxh3_64_intdigest(sentence.encode("utf-8", "surrogatepass")))
+    return np.array(digests, np.uint64) + np.array(numbers, np.uint64) * MIX[0]
 
 
 def mixed(keys: np.ndarray, which: int) -> np.ndarray:
@@ -103,13 +104,17 @@ def sketch(digests: list[np.ndarray], cells: int = CELLS) -> Sketches:
 
 
 def likeness(left: list[np.ndarray], right: list[np.ndarray], cells: int = CELLS) -> np.ndarray:
-    """Twice the shared sentences by all sentences of both, for each pair of texts."""
+    """Twice the shared sentences by all sentences of both, for each pair of texts.
+
+    Sketches grow until all differences are recovered, at most to a hundred cells
+    per sentence: only sentences with equal digests could still hide there.
+    """
     size = np.array([len(a) + len(b) for a, b in zip(left, right)], np.int64)
     rest = sketch(left, cells) - sketch(right, cells)
     differing = np.bincount(rest.peel()[0], minlength=len(left))
     again = np.flatnonzero(rest.unfinished())
     out = 1 - differing / np.maximum(size, 1)
-    if len(again):
+    if len(again) and cells < 100 * size.max():
         out[again] = likeness([left[i] for i in again], [right[i] for i in again], cells * GROWTH)
     return out
 
