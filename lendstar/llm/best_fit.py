@@ -83,11 +83,13 @@ def place_by_squares(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, int]
 def pack_by_squares(sizes: np.ndarray, capacity: int) -> np.ndarray:
     """A bin for each size, in few bins.
 
-    Pieces come in mixed order first.  Those in bins that stay open are then
-    packed again, largest first and mixed by turns, as long as that saves bins.
+    Pieces over half a bin, which need one each, come first, and the others in
+    mixed order.  Pieces in bins that stay open are then packed again in other
+    orders, where that saves bins.
     """
     bins = np.empty(len(sizes), np.int64)
-    left, done, tries = np.random.default_rng(0).permutation(len(sizes)), 0, 0
+    mixed = np.random.default_rng(0).permutation(len(sizes))
+    left, done, tries = mixed[np.argsort(2 * sizes[mixed] <= capacity, kind="stable")], 0, 0
     found, n = place_by_squares(sizes[left], capacity)
     while tries < 4:
         full = np.bincount(found, sizes[left], n) >= capacity
@@ -95,7 +97,7 @@ def pack_by_squares(sizes: np.ndarray, capacity: int) -> np.ndarray:
         bins[left[closed]] = done + (np.cumsum(full) - 1)[found[closed]]
         done, n = done + int(full.sum()), n - int(full.sum())
         left, found = left[~closed], (np.cumsum(~full) - 1)[found[~closed]]
-        order = np.argsort(-sizes[left], kind="stable") if tries % 2 == 0 else np.random.default_rng(tries).permutation(len(left))
+        order = np.argsort(-sizes[left] * (1 - 0.5 * (tries % 2) * np.random.default_rng(tries).random(len(left))), kind="stable")
         again, m = place_by_squares(sizes[left][order], capacity)
         tries += 1
         if m < n:
