@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendstar.operators.keys import ordered_keys
-from lendstar.operators.validation import ERRORS, RAW_STRUCT, evaluate_rules, store_values
+from lendstar.operators.validation import ERRORS, RAW_STRUCT, evaluate_rules, raw_record, store_values
 from lendstar.schema import BUSINESS_COLUMNS, CUSTOMER_ATTRIBUTES, RAW_COLUMNS
 
 STATE_COLUMNS: tuple[str, ...] = (*BUSINESS_COLUMNS, "first_source_file", "last_source_file")
@@ -226,6 +226,6 @@ def rejected_raw(validated: DataFrame) -> DataFrame:
     return validated.where(F.size(ERRORS) > 0).select(
         "source_file",
         F.col(f"{RAW_STRUCT}.application_id").alias("raw_application_id"),
-        F.to_json(F.col(RAW_STRUCT), {"ignoreNullFields": "false"}).alias("raw_record"),
+        raw_record().alias("raw_record"),
         F.array_join(ERRORS, "; ").alias("rejection_reason"),
     )

@@ -72,13 +72,14 @@ def hash_keys(
 
 def range_cuts(values: DataFrame, buckets: int) -> list:
     """Up to ``buckets - 1`` cut points from a bounded sample of a one-column
-    frame.  Any cut points give correct keys; good ones give even buckets."""
+    frame.  Any cut points give correct keys; good ones give even buckets, so
+    the sample is drawn from the whole table by a hash of the values."""
     if buckets <= 1:
         return []
     column = values.columns[0]
     sample = (
         values.where(F.col(column).isNotNull())
-        .sample(fraction=0.02, seed=17)
+        .orderBy(F.xxhash64(column), column)
         .limit(_SAMPLE_ROWS)
         .collect()
     )

@@ -78,29 +78,6 @@ def winning_reports(counting: DataFrame) -> DataFrame:
     )
 
 
-def combine_winners(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Fold two sets of winners (for example stored state and a new batch)."""
-    both = a.unionByName(b)
-    aggs = []
-    for outcome in OUTCOMES:
-        order = F.col(f"{outcome}_order")
-        aggs.append(F.max_by(F.struct(f"{outcome}_value", f"{outcome}_report_id"), order).alias(f"__{outcome}"))
-        aggs.append(F.max(order).alias(f"{outcome}_order"))
-    grouped = both.groupBy("application_id").agg(*aggs)
-    return grouped.select(
-        "application_id",
-        *[
-            c
-            for outcome in OUTCOMES
-            for c in (
-                F.col(f"__{outcome}.{outcome}_value").alias(f"{outcome}_value"),
-                F.col(f"__{outcome}.{outcome}_report_id").alias(f"{outcome}_report_id"),
-                F.col(f"{outcome}_order"),
-            )
-        ],
-    )
-
-
 def apply_outcomes(applications: DataFrame, winners: DataFrame) -> DataFrame:
     """Applications with outcomes replaced by the winning reports' values."""
     joined = applications.join(winners, "application_id", "left")

@@ -152,15 +152,15 @@ def _boolean(c: str, optional: bool) -> Column:
     return F.col(c).isNull() & blank_to_null(F.col(f"{RAW_STRUCT}.{c}")).isNotNull()
 
 
-# Money fields stored as decimal(12,2): at most 10 integer digits.
-_TWO_PLACE = [c for c, spec in DECIMAL_COLUMNS.items() if spec == (12, 2)]
+# Fields stored with two places: amounts and scores.
+_TWO_PLACE = [c for c, (_, places) in DECIMAL_COLUMNS.items() if places == 2]
 
 
 def rule_catalogue(outcomes_optional: bool = False) -> list[tuple[str, Column]]:
     """The validation rules in catalogue order: (code, failure condition).
 
     Codes 1-49 are the business rules; code 50 rejects values the stored types
-    cannot hold (ids over 30 characters, 2-place amounts of 10^10 or more).
+    cannot hold (ids over 30 characters, 2-place values of 10^10 or more).
     """
     col = F.col
     too_long = (F.length(col("application_id")) > ID_MAX_LENGTH) | (
@@ -300,12 +300,18 @@ def accept_valid(validated: DataFrame, loaded_at) -> DataFrame:
     )
 
 
+def raw_record() -> Column:
+    """The original line as JSON: NULLs present, times to the microsecond."""
+    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.to_json(F.col(RAW_STRUCT), options)
+
+
 def quarantine(validated: DataFrame, rejected_at) -> DataFrame:
     """Rows failing any rule: cleaned ids, the untouched line as JSON and reasons."""
     rejected = validated.where(F.size(ERRORS) > 0).select(
         "application_id",
         "customer_id",
-        F.to_json(F.col(RAW_STRUCT), {"ignoreNullFields": "false"}).alias("raw_record"),
+        raw_record().alias("raw_record"),
         F.array_join(ERRORS, "; ").alias("rejection_reason"),
         "source_file",
         F.col("ingested_at").alias("raw_ingested_at"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ class RefreshResult:
     warehouse: Warehouse
     closing_row: DataFrame
     gates: dict[str, DataFrame]
+    gate_report: DataFrame | None  # stored verdicts; None if the run stopped before
 
 
 def load_raw(spark: SparkSession, feed: DataFrame, root: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -54,10 +56,45 @@ def load_raw(spark: SparkSession, feed: DataFrame, root: str, strict: bool = Fal
     return raw, gate
 
 
-def _require(gate: DataFrame, check: str, message: str) -> None:
-    row = gate.where(F.col("check_name") == F.lit(check)).first()
-    if row is not None and row["observed"] != 0:
-        raise GateFailure(message)
+def write_staging(wh: Warehouse, root: str, counts: dict | None = None) -> tuple[DataFrame, DataFrame]:
+    """Replace staging and the quarantine and return both as stored.
+
+    Every raw row must be in one of them, or the run fails.  ``counts`` gets
+    valid_rows and rejected_rows.
+    """
+    spark = wh.raw.sparkSession
+    replace_table(wh.staging, os.path.join(root, "staging"))
+    replace_table(wh.rejected, os.path.join(root, "rejected"))
+    staging, rejected = (read_table(spark, os.path.join(root, x)) for x in ("staging", "rejected"))
+    raw_rows, valid_rows, rejected_rows = wh.raw.count(), staging.count(), rejected.count()
+    if counts is not None:
+        counts |= {"valid_rows": valid_rows, "rejected_rows": rejected_rows}
+    if raw_rows != valid_rows + rejected_rows:
+        raise GateFailure(f"Falha de reconciliação: raw={raw_rows}, valid={valid_rows}, rejected={rejected_rows}")
+    return staging, rejected
+
+
+def report_gates(gates: dict[str, DataFrame], root: str) -> DataFrame:
+    """Evaluate the gates and store their checks under ``root``: gate, check_name,
+    observed and passed, and per gate one row ``overall`` that counts the failed checks."""
+    parts = [
+        gate.select(
+            F.lit(name).alias("gate"),
+            F.col("check_name") if "check_name" in gate.columns else F.lit("raw_gate").alias("check_name"),
+            F.col("observed").cast("decimal(22,2)") if "observed" in gate.columns else F.lit(None).cast("decimal(22,2)").alias("observed"),
+            "passed",
+        )
+        for name, gate in gates.items()
+    ]
+    path = os.path.join(root, "gates")
+    replace_table(reduce(DataFrame.unionByName, parts), os.path.join(path, "part=checks"))
+    checks_stored = read_table(gates["raw"].sparkSession, os.path.join(path, "part=checks"))
+    overall = checks_stored.groupBy("gate").agg(F.count_if(~F.col("passed")).cast("decimal(22,2)").alias("observed"))
+    replace_table(
+        overall.select("gate", F.lit("overall").alias("check_name"), "observed", (F.col("observed") == 0).alias("passed")),
+        os.path.join(path, "part=overall"),
+    )
+    return read_table(gates["raw"].sparkSession, path).drop("part")
 
 
 def full_refresh(
@@ -75,6 +112,7 @@ def full_refresh(
     audit = AuditLog(spark, os.path.join(root, "audit_log"))
     audit.open_run(run.batch_id, pipeline, load_type, source_file, run.started_at, run.created_by)
     gates: dict[str, DataFrame] = {}
+    report = None
     counts = {"raw_rows": None, "valid_rows": None, "rejected_rows": None, "fact_rows": None}
     failure = None
     wh = None
@@ -83,18 +121,8 @@ def full_refresh(
         counts["raw_rows"] = raw.count()
 
         wh = Warehouse(raw, run)
-        replace_table(wh.staging, os.path.join(root, "staging"))
-        replace_table(wh.rejected, os.path.join(root, "rejected"))
-        staging = read_table(spark, os.path.join(root, "staging"))
-        rejected = read_table(spark, os.path.join(root, "rejected"))
-        counts["valid_rows"] = staging.count()
-        counts["rejected_rows"] = rejected.count()
+        staging, rejected = write_staging(wh, root, counts)
         gates["staging"] = checks.staging_gate(raw, staging, rejected)
-        if counts["raw_rows"] != counts["valid_rows"] + counts["rejected_rows"]:
-            raise GateFailure(
-                f"Falha de reconciliação: raw={counts['raw_rows']}, valid={counts['valid_rows']}, "
-                f"rejected={counts['rejected_rows']}"
-            )
 
         stored = Warehouse(raw, run)
         stored.use_layers(staging=staging, rejected=rejected)
@@ -115,15 +143,16 @@ def full_refresh(
             )
         stored.publish_marts()
         gates["analytics"] = stored.analytics_gate()
+        report = report_gates(gates, root)
         wh = stored
     except GateFailure as exc:
         failure = str(exc)
     except Exception as exc:
-        failure = f"{type(exc).__name__}: {exc}"[:1000]
+        failure = f"{type(exc).__name__}: {exc}"
         _close(spark, audit, run, counts, failure)
         raise
     closing = _close(spark, audit, run, counts, failure)
-    return RefreshResult(wh, closing, gates)
+    return RefreshResult(wh, closing, gates, report)
 
 
 def _close(spark: SparkSession, audit: AuditLog, run: RunContext, counts: dict, failure: str | None) -> DataFrame:

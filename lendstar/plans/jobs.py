@@ -28,6 +28,18 @@ def raw_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw
 
 
+def staging_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write staging and the quarantine, reconcile them with raw, and return staging."""
+    wh = Warehouse(read_applications(spark, tables_dir), RunContext())
+    return bootstrap.write_staging(wh, work_dir(spark, "staging"))[0]
+
+
+def rejected_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine written by the same run as staging."""
+    wh = Warehouse(read_applications(spark, tables_dir), RunContext())
+    return bootstrap.write_staging(wh, work_dir(spark, "staging"))[1]
+
+
 def bootstrap_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the whole warehouse in one full refresh; the closing audit row."""
     return bootstrap.bootstrap_refresh(spark, tables_dir, work_dir(spark, "bootstrap"))

@@ -242,6 +242,8 @@ def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def analytics_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return full_refresh(spark, tables_dir).analytics_gate()
+    warehouse = full_refresh(spark, tables_dir)
+    warehouse.publish_marts()
+    return warehouse.analytics_gate()
 
 

@@ -245,6 +245,7 @@ class Warehouse:
 
     def publish_marts(self) -> list[str]:
         """Expose the five marts as temporary views for SQL users."""
+        self._shared()
         for view, attr in MART_VIEWS.items():
             getattr(self, attr).createOrReplaceTempView(view)
         return list(MART_VIEWS)
@@ -312,10 +313,12 @@ class Warehouse:
         )
 
     def analytics_gate(self) -> DataFrame:
-        """Gate 3: one verdict per analytics check, observed as decimal(22,2)."""
+        """Gate 3: one verdict per analytics check, observed as decimal(22,2).
+
+        Publish the marts before; those that are not count as missing views.
+        """
         self._shared()
         spark = self.raw.sparkSession
-        self.publish_marts()
         missing_views = sum(1 for v in MART_VIEWS if not spark.catalog.tableExists(v))
         leakage = checks.leakage_column_count(self.model_training_dataset)
 

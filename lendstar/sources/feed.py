@@ -18,6 +18,7 @@ from lendstar.schema import BUSINESS_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 APPLICATIONS_TABLE = "loan_applications"
 OUTCOMES_TABLE = "outcome_reports"
 AUDIT_TABLE = "batch_control"
+CASES_TABLE = "default_cases"
 
 OUTCOME_SCHEMA = T.StructType(
     [
@@ -68,7 +69,15 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Delivered application lines from Parquet, under the enforced raw schema."""
+    """Delivered application lines from Parquet, under the enforced raw schema.
+
+    A feed that lacks a column, or has one more, fails here: read under a fixed
+    schema, it would load as NULLs or lose the column.
+    """
+    found = spark.read.parquet(path).columns
+    if set(found) != set(RAW_COLUMNS):
+        missing, extra = sorted(set(RAW_COLUMNS) - set(found)), sorted(set(found) - set(RAW_COLUMNS))
+        raise ValueError(f"the feed doesn't have the raw columns: missing {missing}, unknown {extra}")
     return spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_COLUMNS)
 
 
@@ -80,6 +89,10 @@ def read_outcome_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(OUTCOME_SCHEMA).parquet(table_path(tables_dir, OUTCOMES_TABLE))
 
 
+def read_default_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, CASES_TABLE))
+
+
 def read_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(AUDIT_SCHEMA).parquet(table_path(tables_dir, AUDIT_TABLE))
 

@@ -55,53 +55,3 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
-
-
-class BucketedTable:
-    """A keyed table split into hash buckets, for state that stream batches update.
-
-    A batch rewrites only the buckets its keys fall in (dynamic partition
-    overwrite), so its cost follows the batch, not the whole state.  The new
-    rows are written to a side folder first because a table cannot be
-    overwritten while it is being read.  Re-applying a batch after a failure
-    rewrites the same buckets with the same rows.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 256):
-        self.spark = spark
-        self.path = path
-        self.key = key
-        self.buckets = buckets
-
-    def bucket_of(self, key_col=None):
-        from pyspark.sql import functions as F
-
-        col = F.col(self.key) if key_col is None else key_col
-        return F.pmod(F.xxhash64(col), F.lit(self.buckets)).cast("int")
-
-    def touched(self, df: DataFrame) -> list[int]:
-        """Buckets holding the keys of ``df`` (at most ``buckets`` values)."""
-        return sorted(r[0] for r in df.select(self.bucket_of().alias("b")).distinct().collect())
-
-    def read(self, buckets: list[int] | None = None) -> DataFrame | None:
-        from pyspark.sql import functions as F
-
-        try:
-            table = self.spark.read.parquet(self.path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-        if buckets is not None:
-            table = table.where(F.col("bucket").isin(buckets))
-        return table.drop("bucket")
-
-    def replace_buckets(self, rows: DataFrame) -> None:
-        """Overwrite the buckets present in ``rows`` with ``rows``."""
-        staged = materialize(rows.withColumn("bucket", self.bucket_of()), "bucket-rewrite")
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.path)
-        )

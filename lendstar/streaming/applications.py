@@ -1,185 +1,103 @@
 """Streaming ingestion of the application feed.
 
-Files are read with Structured Streaming's file source; every micro-batch is
-applied to the stored application state with the same set-wise rule as the
-batch load (:mod:`lendstar.operators.incremental`), so the state after the
-stream equals the batch result however the files were grouped into batches.
-Per micro-batch the job also writes the quarantined lines and two audit rows
-per file, in folders named by batch id.  The application and customer state is
-kept in hash buckets and a batch rewrites only the buckets it touches.  A file
-is recorded as applied after the state holds it and is skipped afterwards; a
-batch replayed after a crash re-applies rows the state may already hold, which
-changes nothing, so each file lands exactly once.  The stream's checkpoint lets
-a restarted query resume after the last committed batch.
+Each micro-batch's lines are stored in a folder named by the batch's id, and the
+applications are derived from all stored lines by the set-wise rule of the batch
+load (:mod:`lendstar.operators.incremental`).  So the result equals the batch
+load's however files were grouped, split over batches or delayed.  A batch that
+is replayed after a crash replaces its own folder, so each line lands exactly
+once, and no stored file is ever changed in place.
+
+A run of each file is opened in the audit log before its lines are stored, and
+closed once the stream is consumed and the file's rows are reconciled.  A run
+that a crash left open is closed by the restarted stream.
 """
 
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lendstar.operators import incremental as inc
-from lendstar.schema import BUSINESS_COLUMNS, RAW_SCHEMA, stored_type
-from lendstar.sources.tables import BucketedTable, materialize
+from lendstar.plans.incremental import IncrementalLoad
+from lendstar.schema import RAW_COLUMNS, RAW_SCHEMA
 
 PIPELINE = "credit_incremental"
+_COUNTS = ("raw_rows", "valid_rows", "rejected_rows", "fact_rows")
 
 
-@dataclass(frozen=True)
-class ApplicationStreamStore:
-    """Where the application stream keeps its state."""
+def store_batch(root: str, name: str, batch: DataFrame, batch_id: int) -> None:
+    """Put a micro-batch in its own folder, in the place of an earlier try."""
+    batch.write.mode("overwrite").parquet(os.path.join(root, name, f"batch={batch_id}"))
 
-    spark: SparkSession
-    root: str
 
-    @property
-    def state(self) -> BucketedTable:
-        return BucketedTable(self.spark, os.path.join(self.root, "applications"), "application_id")
-
-    @property
-    def customers(self) -> BucketedTable:
-        return BucketedTable(self.spark, os.path.join(self.root, "customers"), "customer_id")
-
-    @property
-    def applied_files(self) -> str:
-        return os.path.join(self.root, "applied_files")
-
-    @property
-    def quarantine(self) -> str:
-        return os.path.join(self.root, "quarantine")
-
-    @property
-    def audit(self) -> str:
-        return os.path.join(self.root, "audit")
-
-    @property
-    def checkpoint(self) -> str:
-        return os.path.join(self.root, "_stream_checkpoint")
+def stream_batches(spark: SparkSession, pattern: str, schema, root: str, name: str, apply, max_files: int | None) -> DataFrame:
+    """Run ``apply(batch, batch_id)`` over all files now there that no earlier run
+    has finished, and return every line stored under ``name``."""
+    # The stored table exists, with its columns, even before the first line.
+    store_batch(root, name, spark.createDataFrame([], schema), -1)
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    query = (
+        reader.parquet(pattern)
+        .writeStream.foreachBatch(apply)
+        .option("checkpointLocation", os.path.join(root, f"_{name}_checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema(schema).parquet(os.path.join(root, name)).select(*schema.fieldNames())
 
 
-def _audit_rows(reconciliation: DataFrame, batch_id: int) -> DataFrame:
-    """A running and a closing row per file of the batch."""
-    run_id = inc.batch_id_of(F.concat(F.col("source_file"), F.lit(f"#{batch_id}")))
-    started = F.current_timestamp()
-    base = reconciliation.where(F.col("source_file").isNotNull()).select(
-        run_id.alias("batch_id"),
+def open_runs(batch: DataFrame) -> DataFrame:
+    """A running audit row for each file of the batch."""
+    return batch.where(F.col("source_file").isNotNull()).select("source_file").distinct().select(
+        inc.batch_id_of(F.col("source_file")).alias("batch_id"),
         F.lit(PIPELINE).alias("pipeline_name"),
         "source_file",
+        F.lit("running").alias("status"),
+        F.lit(None).cast("string").alias("error_message"),
         F.lit("incremental").alias("load_type"),
         F.lit("lendstar").alias("created_by"),
-        started.alias("started_at"),
-        "raw_rows",
-        "valid_rows",
-        "rejected_rows",
-        (F.col("inserted_rows") + F.col("updated_rows") + F.col("unchanged_rows")).alias("fact_rows"),
-        "balanced",
-    )
-    running = base.select(
-        "batch_id", "pipeline_name", "source_file", F.lit("running").alias("status"),
-        F.lit(None).cast("string").alias("error_message"), "load_type", "created_by", "started_at",
+        F.current_timestamp().alias("started_at"),
         F.lit(None).cast("timestamp").alias("completed_at"),
-        *[F.lit(None).cast("bigint").alias(c) for c in ("raw_rows", "valid_rows", "rejected_rows", "fact_rows")],
-    )
-    closing = base.select(
-        "batch_id", "pipeline_name", "source_file",
-        F.when(F.col("balanced"), F.lit("completed")).otherwise(F.lit("failed")).alias("status"),
-        F.when(~F.col("balanced"), F.format_string(
-            "raw=%d, valid=%d, rejected=%d, applied=%d",
-            F.col("raw_rows"), F.col("valid_rows"), F.col("rejected_rows"), F.col("fact_rows"),
-        )).alias("error_message"),
-        "load_type", "created_by", "started_at", F.current_timestamp().alias("completed_at"),
-        *[F.col(c).cast("bigint") for c in ("raw_rows", "valid_rows", "rejected_rows", "fact_rows")],
+        *[F.lit(None).cast("bigint").alias(c) for c in _COUNTS],
     )
-    return running.unionByName(closing)
 
 
-def _applied(store: ApplicationStreamStore) -> DataFrame | None:
-    try:
-        return store.spark.read.parquet(store.applied_files)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
-def apply_batch(store: ApplicationStreamStore, batch: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch of feed lines to the stored state.
-
-    Only the state buckets holding the batch's applications (and customers) are
-    read and rewritten.  Files already applied are skipped; a file is recorded
-    as applied only after the state holds it, and re-applying a file's rows to
-    a state that already holds them changes nothing, so a batch replayed after
-    a crash lands exactly once.
-    """
-    applied = _applied(store)
-    if applied is not None:
-        batch = batch.join(applied.select("source_file"), "source_file", "left_anti")
-    validated = materialize(inc.validate_files(batch), "stream-batch")
-    files = inc.file_order(batch)
-    valid = inc.valid_rows(validated, files)
-    app_buckets = store.state.touched(valid)
-    if app_buckets:
-        state = store.state.read(app_buckets)
-        # Written once: the new state and the reconciliation both read this
-        # snapshot, never the state files the rewrite replaces.
-        classified = materialize(inc.classify_changes(valid, state), "stream-classified")
-        store.state.replace_buckets(inc.current_state(classified, state).select(*inc.STATE_COLUMNS))
-        reconciliation = inc.batch_reconciliation(validated, inc.change_actions(classified))
-    else:
-        reconciliation = inc.batch_reconciliation(validated, valid.select("source_file", "application_id").withColumn("action", F.lit(None).cast("string")).limit(0))
-    customer_buckets = store.customers.touched(valid)
-    if customer_buckets:
-        known = store.customers.read()
-        offset_source = None if known is None else known.select("customer_key")
-        merged = inc.merge_customers(
-            valid,
-            None if known is None else store.customers.read(customer_buckets),
-            offset_source,
-        )
-        store.customers.replace_buckets(merged)
-    _audit_rows(reconciliation, batch_id).write.mode("overwrite").parquet(
-        os.path.join(store.audit, f"batch={batch_id}")
-    )
-    inc.rejected_raw(validated).write.mode("overwrite").parquet(
-        os.path.join(store.quarantine, f"batch={batch_id}")
-    )
-    files.select("source_file", F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode("append").parquet(
-        store.applied_files
+def close_runs(opened: DataFrame, reconciliation: DataFrame) -> DataFrame:
+    """The closing audit row of each opened run; a file over two batches has one run."""
+    counts = reconciliation.withColumn("fact_rows", F.col("inserted_rows") + F.col("updated_rows") + F.col("unchanged_rows"))
+    runs = opened.groupBy("batch_id", "pipeline_name", "source_file", "load_type", "created_by").agg(F.min("started_at").alias("started_at"))
+    return runs.join(counts, "source_file").select(
+        "batch_id", "pipeline_name", "source_file",
+        F.when(F.col("balanced"), "completed").otherwise("failed").alias("status"),
+        F.when(~F.col("balanced"), F.format_string("raw=%d, valid=%d, rejected=%d, applied=%d", *_COUNTS)).alias("error_message"),
+        "load_type", "created_by", "started_at", F.current_timestamp().alias("completed_at"),
+        *[F.col(c).cast("bigint").alias(c) for c in _COUNTS],
     )
 
 
 def run_application_stream(
-    spark: SparkSession,
-    feed_dir: str,
-    root: str,
-    file_glob: str = "loan_applications*.parquet",
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, feed_dir: str, root: str, name: str = "loan_applications*", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Consume every feed file now available in ``feed_dir`` and return the
-    current application state.  Rerunning resumes from the checkpoint."""
-    store = ApplicationStreamStore(spark, root)
-    reader = spark.readStream.schema(RAW_SCHEMA).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(feed_dir)
-    query = (
-        lines.writeStream.foreachBatch(lambda df, epoch: apply_batch(store, df, epoch))
-        .option("checkpointLocation", store.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    state = store.state.read()
-    if state is None:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return state.select(*STATE_SCHEMA.fieldNames())
+    """Consume every feed file now available and return the current applications.
 
+    ``name`` matches files in ``feed_dir``, or folders of files.  Under ``root``
+    the stream keeps the lines, its checkpoint, the audit rows (``audit_open`` and
+    ``audit_closed``) and the quarantine; a rerun resumes after the last batch.
+    """
 
-STATE_SCHEMA = T.StructType(
-    [T.StructField(c, stored_type(c), True) for c in BUSINESS_COLUMNS]
-    + [T.StructField("first_source_file", T.StringType()), T.StructField("last_source_file", T.StringType())]
-)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        store_batch(root, "audit_open", open_runs(batch), batch_id)
+        store_batch(root, "applications", batch, batch_id)
+
+    lines = stream_batches(spark, os.path.join(feed_dir, name), RAW_SCHEMA, root, "applications", apply, max_files_per_trigger)
+    load = IncrementalLoad(lines.select(*RAW_COLUMNS))
+    inc.rejected_raw(load.validated).write.mode("overwrite").parquet(os.path.join(root, "quarantine"))
+    store_batch(root, "audit_open", open_runs(lines.limit(0)), -1)
+    opened = spark.read.parquet(os.path.join(root, "audit_open"))
+    close_runs(opened, load.reconciliation).write.mode("overwrite").parquet(os.path.join(root, "audit_closed"))
+    return load.state

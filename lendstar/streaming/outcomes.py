@@ -1,12 +1,11 @@
 """Streaming merge of late outcome reports.
 
-Reports are read as a stream; each micro-batch's winners (latest
+Each micro-batch of reports is stored in its own folder, and the winners (latest
 ``reported_at``, then larger ``report_id``, per application and outcome) are
-folded into the stored winners with the same ``max_by`` rule, which does not
-depend on arrival order, so nothing is dropped for lateness and a late report
-with an older timestamp never overrides a newer one.  Reports are kept for any
-well-formed id; whether a report counts is decided when winners meet the
-current applications, which may themselves still be arriving.
+taken over all of them.  That doesn't depend on arrival order, so nothing is
+dropped for lateness and a late report with an older timestamp never overrides a
+newer one.  Whether a report counts is decided when winners meet the current
+applications, which may themselves still be arriving.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lendstar.operators import outcomes
 from lendstar.sources.feed import OUTCOME_SCHEMA
-from lendstar.sources.tables import BucketedTable, materialize
+from lendstar.streaming.applications import store_batch, stream_batches
 
 
 def well_formed(reports: DataFrame) -> DataFrame:
@@ -32,57 +31,17 @@ def well_formed(reports: DataFrame) -> DataFrame:
     )
 
 
-def fold_batch(winners: BucketedTable, batch: DataFrame, batch_id: int) -> None:
-    """Fold one micro-batch of reports into the stored winners.
-
-    Only the buckets of the batch's applications are read and rewritten.
-    Folding is a maximum, so re-folding a replayed batch changes nothing.
-    """
-    current = materialize(outcomes.winning_reports(well_formed(batch)), "outcome-batch")
-    touched = winners.touched(current)
-    if not touched:
-        return
-    previous = winners.read(touched)
-    if previous is not None:
-        current = outcomes.combine_winners(previous, current)
-    winners.replace_buckets(current)
-
-
 def run_outcome_stream(
-    spark: SparkSession,
-    reports_dir: str,
-    root: str,
-    file_glob: str = "outcome_reports*.parquet",
-    max_files_per_trigger: int | None = None,
-) -> DataFrame | None:
-    """Consume every report file now available; the stored winners."""
-    winners = BucketedTable(spark, os.path.join(root, "outcome_winners"), "application_id")
-    reader = spark.readStream.schema(OUTCOME_SCHEMA).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (
-        reader.parquet(reports_dir)
-        .writeStream.foreachBatch(lambda df, epoch: fold_batch(winners, df, epoch))
-        .option("checkpointLocation", os.path.join(root, "_outcome_checkpoint"))
-        .trigger(availableNow=True)
-        .start()
+    spark: SparkSession, reports_dir: str, root: str, name: str = "outcome_reports*", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Consume every report file now available; the winners of all stored reports."""
+    reports = stream_batches(
+        spark, os.path.join(reports_dir, name), OUTCOME_SCHEMA, root, "outcomes",
+        lambda batch, batch_id: store_batch(root, "outcomes", batch, batch_id), max_files_per_trigger,
     )
-    query.awaitTermination()
-    return winners.read()
+    return outcomes.winning_reports(well_formed(reports))
 
 
-def current_outcomes(applications: DataFrame, winners: DataFrame | None) -> DataFrame:
+def current_outcomes(applications: DataFrame, winners: DataFrame) -> DataFrame:
     """Applications with their outcomes after the stored winners."""
-    if winners is None:
-        return outcomes.apply_outcomes(applications, _no_winners(applications.sparkSession))
-    known = applications.select("application_id")
-    return outcomes.apply_outcomes(applications, winners.join(known, "application_id", "left_semi"))
-
-
-def _no_winners(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [],
-        "application_id string, default_90d_value boolean, default_90d_report_id bigint, "
-        "default_90d_order struct<reported_at:timestamp_ntz,report_id:bigint>, fraud_confirmed_value boolean, "
-        "fraud_confirmed_report_id bigint, fraud_confirmed_order struct<reported_at:timestamp_ntz,report_id:bigint>",
-    )
+    return outcomes.apply_outcomes(applications, winners)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lendstar.operators import analytics, checks, models
 from lendstar.plans.refresh import full_refresh
+from lendstar.plans.warehouse import MART_VIEWS
 
 
 @pytest.fixture(scope="module")
@@ -18,10 +19,14 @@ def warehouse(spark, small_dir):
     return full_refresh(spark, small_dir)
 
 
-def test_clean_build_passes_all_gates(warehouse):
+def test_clean_build_passes_all_gates(spark, warehouse):
+    warehouse.publish_marts()
     for gate in (warehouse.staging_gate(), warehouse.trusted_gate(), warehouse.analytics_gate()):
         failed = [r["check_name"] for r in gate.collect() if not r["passed"]]
         assert failed == []
+    spark.catalog.dropTempView(next(iter(MART_VIEWS)))
+    gate = {r["check_name"]: r for r in warehouse.analytics_gate().collect()}
+    assert gate["catalog.missing_views"]["observed"] == 1 and not gate["catalog.missing_views"]["passed"]
 
 
 def test_damaged_star_is_reported(spark, small_dir, warehouse):

@@ -11,7 +11,8 @@ from lendstar.operators import incremental as inc
 from lendstar.plans.incremental import IncrementalLoad, late_outcome_merge
 from lendstar.schema import BUSINESS_COLUMNS
 from lendstar.sources.feed import read_applications, read_outcome_reports
-from lendstar.streaming.applications import run_application_stream
+from lendstar.sources.tables import materialize
+from lendstar.streaming.applications import run_application_stream, store_batch
 from lendstar.streaming.outcomes import current_outcomes, run_outcome_stream
 
 
@@ -95,6 +96,29 @@ def test_stream_restarts_to_the_batch_result(spark, small_dir):
     )
 
 
+def test_stream_of_a_folder_with_split_and_late_files(spark, small_dir):
+    """Part files hold halves of each delivery, the newest deliveries come first,
+    and one micro-batch is stored twice, as after a crash before its commit."""
+    raw = read_applications(spark, small_dir)
+    feed_dir, state_dir = tempfile.mkdtemp(prefix="lendstar-feed-"), tempfile.mkdtemp(prefix="lendstar-state-")
+    table = os.path.join(feed_dir, "loan_applications.parquet")
+    middle = raw.selectExpr("percentile_approx(unix_micros(cast(ingested_at as timestamp)), 0.5)").first()[0]
+    late = F.unix_micros(F.col("ingested_at").cast("timestamp")) > middle
+    half = F.pmod(F.xxhash64("application_id", "customer_id"), F.lit(2)) == 0
+    for part in (late & half, late & ~half, F.coalesce(~late, F.lit(True))):
+        raw.where(part).coalesce(1).write.mode("append").parquet(table)
+        run_application_stream(spark, feed_dir, state_dir)
+    again = materialize(spark.read.parquet(os.path.join(state_dir, "applications", "batch=0")), "batch-again")
+    store_batch(state_dir, "applications", again, 0)
+    streamed = run_application_stream(spark, feed_dir, state_dir)
+    expected = sorted(tuple(r) for r in IncrementalLoad(raw).state.collect())
+    assert expected and sorted(tuple(r) for r in streamed.select(*inc.STATE_COLUMNS).collect()) == expected
+    closed = spark.read.parquet(os.path.join(state_dir, "audit_closed")).collect()
+    named = raw.where("source_file IS NOT NULL")
+    assert len(closed) == named.select("source_file").distinct().count()
+    assert all(r["status"] == "completed" for r in closed) and sum(r["raw_rows"] for r in closed) == named.count()
+
+
 def test_outcome_stream_equals_batch_merge(spark, small_dir):
     state_dir = tempfile.mkdtemp(prefix="lendstar-outcomes-")
     reports = read_outcome_reports(spark, small_dir)
