@@ -6,10 +6,11 @@ import os
 import tempfile
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from lendstar.schema import BUSINESS_COLUMNS
-from lendstar.sources.feed import ingest_csv, stamp_lineage
+from lendstar.sources.feed import ingest_csv, read_feed, stamp_lineage
 from lendstar.sources.tables import read_table, replace_table, upsert
 
 
@@ -42,3 +43,12 @@ def test_replace_never_appends_and_upsert_is_idempotent(spark):
     expected = sorted([(0, "a"), (1, "a"), (2, "a")] + [(k, "b") for k in range(3, 8)])
     assert sorted(map(tuple, once.collect())) == expected
     assert sorted(map(tuple, twice.collect())) == expected
+
+
+def test_a_feed_with_other_columns_fails(spark, small_dir):
+    feed = spark.read.parquet(os.path.join(small_dir, "loan_applications.parquet")).limit(3)
+    for name, changed in (("missing", feed.drop("customer_id")), ("extra", feed.withColumn("note", F.lit("x")))):
+        path = os.path.join(tempfile.mkdtemp(prefix="lendstar-feed-"), name)
+        changed.write.parquet(path)
+        with pytest.raises(ValueError, match="customer_id|note"):
+            read_feed(spark, path)

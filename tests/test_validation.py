@@ -107,6 +107,7 @@ def errors_of(spark, overrides: list[dict]) -> list[list[str]]:
         ("default_90d", "", "invalid_default_90d"),
         ("customer_id", "C" * 31, "value_exceeds_storage"),
         ("requested_amount", "9999999999.995", "value_exceeds_storage"),
+        ("ip_risk_score", "10000000000", "value_exceeds_storage"),
     ],
 )
 def test_single_rule_fires(spark, field, value, code):
@@ -181,7 +182,7 @@ def test_every_copy_of_a_repeated_id_is_rejected(spark):
 def test_staging_rounds_after_validating_and_quarantine_keeps_the_line(spark):
     rows = [
         {"application_id": "A1", "monthly_income": "0.004", "credit_utilization": "0.3335"},
-        {"application_id": "A2", "age": "17", "gender": None},
+        {"application_id": "A2", "age": "17", "gender": None, "ingested_at": datetime(2024, 3, 16, 2, 0, 0, 123456)},
     ]
     validated = validation.evaluate_rules(feed(spark, rows))
     staging = validation.accept_valid(validated, datetime(2026, 1, 1)).collect()
@@ -194,6 +195,7 @@ def test_staging_rounds_after_validating_and_quarantine_keeps_the_line(spark):
     record = json.loads(rejected[0]["raw_record"])
     assert set(record) == set(RAW_SCHEMA.fieldNames())
     assert record["gender"] is None and record["age"] == "17"
+    assert record["ingested_at"] == "2024-03-16T02:00:00.123456"
     assert rejected[0]["rejection_reason"] == "invalid_age; invalid_gender"
 
 
