@@ -28,6 +28,8 @@ from lendstar.schema import BUSINESS_COLUMNS, CUSTOMER_ATTRIBUTES, RAW_COLUMNS
 
 STATE_COLUMNS: tuple[str, ...] = (*BUSINESS_COLUMNS, "first_source_file", "last_source_file")
 _RANK = "file_rank"
+PIPELINE = "credit_incremental"
+_COUNTS = ("raw_rows", "valid_rows", "rejected_rows", "fact_rows")
 
 
 def file_order(raw: DataFrame) -> DataFrame:
@@ -229,3 +231,32 @@ def rejected_raw(validated: DataFrame) -> DataFrame:
         raw_record().alias("raw_record"),
         F.array_join(ERRORS, "; ").alias("rejection_reason"),
     )
+
+
+def open_runs(raw: DataFrame) -> DataFrame:
+    """A running audit row for each file of ``raw``."""
+    return raw.where(F.col("source_file").isNotNull()).select("source_file").distinct().select(
+        batch_id_of(F.col("source_file")).alias("batch_id"),
+        F.lit(PIPELINE).alias("pipeline_name"),
+        "source_file",
+        F.lit("running").alias("status"),
+        F.lit(None).cast("string").alias("error_message"),
+        F.lit("incremental").alias("load_type"),
+        F.lit("lendstar").alias("created_by"),
+        F.current_timestamp().alias("started_at"),
+        F.lit(None).cast("timestamp").alias("completed_at"),
+        *[F.lit(None).cast("bigint").alias(c) for c in _COUNTS],
+    )
+
+
+def close_runs(opened: DataFrame, reconciliation: DataFrame) -> DataFrame:
+    """The closing audit row of each opened run; a file over two batches has one run."""
+    counts = reconciliation.withColumn("fact_rows", F.col("inserted_rows") + F.col("updated_rows") + F.col("unchanged_rows"))
+    runs = opened.groupBy("batch_id", "pipeline_name", "source_file", "load_type", "created_by").agg(F.min("started_at").alias("started_at"))
+    return runs.join(counts, "source_file").select(
+        "batch_id", "pipeline_name", "source_file",
+        F.when(F.col("balanced"), "completed").otherwise("failed").alias("status"),
+        F.when(~F.col("balanced"), F.format_string("raw=%d, valid=%d, rejected=%d, applied=%d", *_COUNTS)).alias("error_message"),
+        "load_type", "created_by", "started_at", F.current_timestamp().alias("completed_at"),
+        *[F.col(c).cast("bigint").alias(c) for c in _COUNTS],
+    )

@@ -20,7 +20,7 @@ from lendstar.operators import incremental as inc
 from lendstar.operators import marts, outcomes
 from lendstar.session import work_dir
 from lendstar.sources.feed import read_applications, read_outcome_reports, spread
-from lendstar.sources.tables import append_table, materialize, read_table
+from lendstar.sources.tables import append_table, materialize, read_table, replace_table
 
 
 class IncrementalLoad:
@@ -68,9 +68,30 @@ def incremental_load(spark: SparkSession, tables_dir: str) -> IncrementalLoad:
     return IncrementalLoad(read_applications(spark, tables_dir))
 
 
+def write_load(load: IncrementalLoad, root: str) -> DataFrame:
+    """Store what a load of feed files leaves behind and return the stored fact.
+
+    Under ``root``: raw_history, quarantine, customers, fact, reconciliation and the
+    audit log's rows, a running one per file before the load and a closing one after.
+    """
+    spark = load.raw.sparkSession
+    audit = os.path.join(root, "audit")
+    append_table(inc.open_runs(load.raw), audit)
+    opened = read_table(spark, audit).where("status = 'running'")
+    append_table(inc.append_to_history(None, load.raw), os.path.join(root, "raw_history"))
+    layers = {
+        "quarantine": inc.rejected_raw(load.validated), "customers": load.customers, "fact": load.state, "reconciliation": load.reconciliation,
+    }
+    for name, layer in layers.items():
+        replace_table(layer, os.path.join(root, name))
+    append_table(materialize(inc.close_runs(opened, read_table(spark, os.path.join(root, "reconciliation"))), "closing-runs"), audit)
+    return read_table(spark, os.path.join(root, "fact"))
+
+
 def incremental_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current applications after loading every feed file in arrival order."""
-    return incremental_load(spark, tables_dir).state
+    """Current applications after loading every feed file in arrival order, as
+    stored together with the load's other tables (see :func:`write_load`)."""
+    return write_load(incremental_load(spark, tables_dir), work_dir(spark, "incremental-load"))
 
 
 def application_change_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,10 +123,20 @@ def merged_outcomes(spark: SparkSession, tables_dir: str, applications: DataFram
     return outcomes.apply_outcomes(applications, outcomes.winning_reports(counting))
 
 
+def write_outcomes(applications: DataFrame, reports: DataFrame, root: str) -> DataFrame:
+    """Store under ``root`` the fact with merged outcomes and, with a reason each,
+    the reports set aside; return the stored fact."""
+    counting, aside = outcomes.split_reports(reports, applications)
+    replace_table(aside, os.path.join(root, "reports_set_aside"))
+    replace_table(outcomes.apply_outcomes(applications, outcomes.winning_reports(counting)), os.path.join(root, "fact"))
+    return read_table(applications.sparkSession, os.path.join(root, "fact"))
+
+
 def late_outcome_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current applications' outcomes after the latest counting reports."""
-    state = incremental_batch_load(spark, tables_dir)
-    return outcomes.outcome_view(merged_outcomes(spark, tables_dir, state))
+    state = materialize(incremental_load(spark, tables_dir).state, "current-state")
+    fact = write_outcomes(state, read_outcome_reports(spark, tables_dir), work_dir(spark, "outcome-merge"))
+    return outcomes.outcome_view(fact)
 
 
 CURRENT_RISK_MEASURES = (*marts.RISK_MEASURES, "approved_outcome_unknown")
@@ -113,7 +144,7 @@ CURRENT_RISK_MEASURES = (*marts.RISK_MEASURES, "approved_outcome_unknown")
 
 def current_risk_band_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk-band measures over the merged current state with late outcomes."""
-    state = incremental_batch_load(spark, tables_dir)
+    state = incremental_load(spark, tables_dir).state
     current = merged_outcomes(spark, tables_dir, state)
     return aggregate_measures(current, ["risk_band"], CURRENT_RISK_MEASURES)
 

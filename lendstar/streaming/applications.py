@@ -17,15 +17,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendstar.operators import incremental as inc
 from lendstar.plans.incremental import IncrementalLoad
 from lendstar.schema import RAW_COLUMNS, RAW_SCHEMA
 
-PIPELINE = "credit_incremental"
-_COUNTS = ("raw_rows", "valid_rows", "rejected_rows", "fact_rows")
-
 
 def store_batch(root: str, name: str, batch: DataFrame, batch_id: int) -> None:
     """Put a micro-batch in its own folder, in the place of an earlier try."""
@@ -51,35 +47,6 @@ def stream_batches(spark: SparkSession, pattern: str, schema, root: str, name: s
     return spark.read.schema(schema).parquet(os.path.join(root, name)).select(*schema.fieldNames())
 
 
-def open_runs(batch: DataFrame) -> DataFrame:
-    """A running audit row for each file of the batch."""
-    return batch.where(F.col("source_file").isNotNull()).select("source_file").distinct().select(
-        inc.batch_id_of(F.col("source_file")).alias("batch_id"),
-        F.lit(PIPELINE).alias("pipeline_name"),
-        "source_file",
-        F.lit("running").alias("status"),
-        F.lit(None).cast("string").alias("error_message"),
-        F.lit("incremental").alias("load_type"),
-        F.lit("lendstar").alias("created_by"),
-        F.current_timestamp().alias("started_at"),
-        F.lit(None).cast("timestamp").alias("completed_at"),
-        *[F.lit(None).cast("bigint").alias(c) for c in _COUNTS],
-    )
-
-
-def close_runs(opened: DataFrame, reconciliation: DataFrame) -> DataFrame:
-    """The closing audit row of each opened run; a file over two batches has one run."""
-    counts = reconciliation.withColumn("fact_rows", F.col("inserted_rows") + F.col("updated_rows") + F.col("unchanged_rows"))
-    runs = opened.groupBy("batch_id", "pipeline_name", "source_file", "load_type", "created_by").agg(F.min("started_at").alias("started_at"))
-    return runs.join(counts, "source_file").select(
-        "batch_id", "pipeline_name", "source_file",
-        F.when(F.col("balanced"), "completed").otherwise("failed").alias("status"),
-        F.when(~F.col("balanced"), F.format_string("raw=%d, valid=%d, rejected=%d, applied=%d", *_COUNTS)).alias("error_message"),
-        "load_type", "created_by", "started_at", F.current_timestamp().alias("completed_at"),
-        *[F.col(c).cast("bigint").alias(c) for c in _COUNTS],
-    )
-
-
 def run_application_stream(
     spark: SparkSession, feed_dir: str, root: str, name: str = "loan_applications*", max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -91,13 +58,13 @@ def run_application_stream(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store_batch(root, "audit_open", open_runs(batch), batch_id)
+        store_batch(root, "audit_open", inc.open_runs(batch), batch_id)
         store_batch(root, "applications", batch, batch_id)
 
     lines = stream_batches(spark, os.path.join(feed_dir, name), RAW_SCHEMA, root, "applications", apply, max_files_per_trigger)
     load = IncrementalLoad(lines.select(*RAW_COLUMNS))
     inc.rejected_raw(load.validated).write.mode("overwrite").parquet(os.path.join(root, "quarantine"))
-    store_batch(root, "audit_open", open_runs(lines.limit(0)), -1)
+    store_batch(root, "audit_open", inc.open_runs(lines.limit(0)), -1)
     opened = spark.read.parquet(os.path.join(root, "audit_open"))
-    close_runs(opened, load.reconciliation).write.mode("overwrite").parquet(os.path.join(root, "audit_closed"))
+    inc.close_runs(opened, load.reconciliation).write.mode("overwrite").parquet(os.path.join(root, "audit_closed"))
     return load.state

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendstar.operators import outcomes
-from lendstar.plans.incremental import current_daily_kpis, incremental_batch_load
+from lendstar.plans.incremental import current_daily_kpis, incremental_load
 from lendstar.session import work_dir
 from lendstar.streaming.applications import run_application_stream
 from lendstar.streaming.outcomes import current_outcomes, run_outcome_stream
@@ -24,7 +24,7 @@ def stream_ingest_applications(spark: SparkSession, tables_dir: str) -> DataFram
 def outcome_stream_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcomes of the current applications after streaming every report."""
     winners = run_outcome_stream(spark, tables_dir, work_dir(spark, "outcome-stream"))
-    applications = incremental_batch_load(spark, tables_dir)
+    applications = incremental_load(spark, tables_dir).state
     return outcomes.outcome_view(current_outcomes(applications, winners))
 
 

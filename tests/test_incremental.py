@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from lendstar.operators import incremental as inc
-from lendstar.plans.incremental import IncrementalLoad, late_outcome_merge
+from lendstar.plans.incremental import IncrementalLoad, late_outcome_merge, write_load, write_outcomes
 from lendstar.schema import BUSINESS_COLUMNS
 from lendstar.sources.feed import read_applications, read_outcome_reports
 from lendstar.sources.tables import materialize
@@ -61,6 +61,23 @@ def test_set_wise_load_equals_file_by_file(spark, small_dir):
     assert sum(r["inserted_rows"] for r in recon) == len(state)
 
 
+def test_load_and_outcome_merge_store_their_tables(spark, small_dir):
+    raw = read_applications(spark, small_dir)
+    load, root = IncrementalLoad(raw), tempfile.mkdtemp(prefix="lendstar-load-")
+    fact = write_load(load, root)
+    stored = lambda name: spark.read.parquet(os.path.join(root, name))
+    assert stored("raw_history").count() == raw.count()
+    assert stored("quarantine").count() + load.valid.count() == raw.count()
+    assert stored("customers").count() == load.valid.select("customer_id").distinct().count()
+    files = raw.where("source_file IS NOT NULL").select("source_file").distinct().count()
+    assert {(x["status"], x["count"]) for x in stored("audit").groupBy("status").count().collect()} == {("running", files), ("completed", files)}
+    reports = read_outcome_reports(spark, small_dir)
+    merged = write_outcomes(fact, reports, os.path.join(root, "merged"))
+    assert merged.count() == fact.count()
+    aside = stored("merged/reports_set_aside")
+    assert 0 < aside.count() < reports.count() and aside.where("reason IS NULL").count() == 0
+
+
 def test_batches_on_top_of_state_equal_one_load(spark, small_dir):
     raw = read_applications(spark, small_dir)
     load = IncrementalLoad(raw)
