@@ -24,7 +24,7 @@ CELLS = 96
 GROWTH = 4
 HASHES = 3
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
-GROUP_ROWS = 200_000
+GROUP_ROWS = 50_000
 
 
 def sentence_digests(text: str) -> np.ndarray:
@@ -138,7 +138,7 @@ def with_following(documents: DataFrame) -> DataFrame:
     n_rows = documents.count()
     n_groups = max(2 * spark.sparkContext.defaultParallelism, n_rows // GROUP_ROWS)
     shares = [i / n_groups for i in range(n_groups)]
-    firsts = documents.select(rank.alias("rank")).agg(F.min("rank"), F.percentile_approx("rank", shares, 100 * n_groups)).first()
+    firsts = documents.select(rank.alias("rank")).agg(F.min("rank"), F.percentile_approx("rank", shares, max(10_000, 10 * n_groups))).first()
     cuts = np.unique(np.array([firsts[0], *(firsts[1] or [])] if n_rows else [], np.int64))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
