@@ -40,8 +40,7 @@ def distinct_customers_daily(staging: DataFrame) -> DataFrame:
 def approx_distinct_customers_daily(staging: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per day: exact applications and a HyperLogLog++ estimate of customers.
 
-    With a relative standard deviation of 1% a 5% error is five deviations;
-    small days are counted exactly by the sketch's sparse mode.
+    With a relative standard deviation of 1% a 5% error is five deviations.
     """
     return staging.groupBy("application_date").agg(
         F.count(F.lit(1)).alias("applications"),
@@ -74,7 +73,9 @@ def portfolio_growth(staging: DataFrame) -> DataFrame:
     """Monthly originations with cumulative totals and growth rates.
 
     The running totals use a window over months, a list bounded by the calendar
-    span, after the rows have been aggregated to one per month.
+    span, after the rows have been aggregated to one per month.  Growth compares
+    with the calendar month one or twelve before; it is NULL if that month has no
+    applications or nothing was originated in it.
     """
     monthly = staging.groupBy(_month()).agg(
         F.count(F.lit(1)).alias("applications"),
@@ -86,10 +87,12 @@ def portfolio_growth(staging: DataFrame) -> DataFrame:
     )
     ordered = Window.orderBy("month")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev = F.lag("originated_amount").over(ordered)
-    year_ago = F.lag("originated_amount", 12).over(ordered)
-    month_gap = F.months_between(F.col("month"), F.lag("month").over(ordered))
-    year_gap = F.months_between(F.col("month"), F.lag("month", 12).over(ordered))
+    by_number = Window.orderBy(F.year("month") * 12 + F.month("month"))
+
+    def growth(months: int) -> Column:
+        before = F.sum("originated_amount").over(by_number.rangeBetween(-months, -months))
+        return F.round((F.try_divide(F.col("originated_amount"), before) - 1) * 100, 2)
+
     return monthly.select(
         "month",
         "applications",
@@ -98,12 +101,8 @@ def portfolio_growth(staging: DataFrame) -> DataFrame:
         "originated_amount",
         F.sum("originated_amount").over(running).cast("decimal(24,2)").alias("cumulative_originated_amount"),
         F.sum("approved_loans").over(running).alias("cumulative_approved_loans"),
-        F.when(month_gap == 1, F.round((F.try_divide(F.col("originated_amount"), prev) - 1) * 100, 2)).alias(
-            "month_over_month_growth_pct"
-        ),
-        F.when(year_gap == 12, F.round((F.try_divide(F.col("originated_amount"), year_ago) - 1) * 100, 2)).alias(
-            "year_over_year_growth_pct"
-        ),
+        growth(1).alias("month_over_month_growth_pct"),
+        growth(12).alias("year_over_year_growth_pct"),
     ).orderBy("month")
 
 
@@ -138,7 +137,8 @@ def _loss_inputs(current: DataFrame, segment: list[str]) -> DataFrame:
         F.count_if(known).alias("matured_loans"),
         F.count_if(defaulted()).alias("defaulted_loans"),
         F.sum(F.when(defaulted(), F.col("approved_amount").cast("double"))).alias("defaulted_exposure"),
-        F.sum(_interest_income()).alias("expected_interest"),
+        F.sum(_interest_income()).alias("scheduled_interest"),
+        F.sum(_capital_years()).alias("capital_years"),
     )
 
 
@@ -151,6 +151,15 @@ def _interest_income() -> Column:
     return payment * n - p
 
 
+def _capital_years() -> Column:
+    """Scheduled balance summed over the years it is owed: each month's interest is
+    the balance times the rate; without interest the balance falls evenly."""
+    p = F.col("approved_amount").cast("double")
+    r = F.col("interest_rate_monthly").cast("double")
+    n = F.col("term_months").cast("double")
+    return F.when(r > 0, F.try_divide(_interest_income(), r)).otherwise(p * (n + 1) / 2) / 12
+
+
 def expected_loss(current: DataFrame, segment: list[str], lgd: float = DEFAULT_LGD) -> DataFrame:
     """EL = PD x LGD x EAD per segment of the approved portfolio.
 
@@ -174,19 +183,28 @@ def expected_loss(current: DataFrame, segment: list[str], lgd: float = DEFAULT_L
 
 
 def risk_adjusted_return(current: DataFrame, segment: list[str], lgd: float = DEFAULT_LGD) -> DataFrame:
-    """Scheduled interest minus expected loss, relative to exposure, per segment."""
+    """Interest that is likely to be paid minus expected loss, per segment.
+
+    A loan that defaults is taken to pay no interest, so the scheduled interest
+    counts with the chance of no default.  Both rates are per year of capital
+    owed, so that segments with different terms compare.
+    """
     inputs = _loss_inputs(current, segment)
     pd_ = F.try_divide(F.col("defaulted_loans"), F.col("matured_loans"))
     el = pd_ * F.lit(lgd) * F.col("exposure")
+    interest = (1 - pd_) * F.col("scheduled_interest")
+
+    def yearly(income: Column) -> Column:
+        return F.round(F.try_divide(income, F.col("capital_years")) * 100, 4)
+
     return inputs.select(
         *segment,
         "approved_loans",
         F.round("exposure", 2).alias("exposure"),
-        F.round("expected_interest", 2).alias("expected_interest"),
+        F.round("scheduled_interest", 2).alias("scheduled_interest"),
+        F.round(interest, 2).alias("expected_interest"),
         F.round(el, 2).alias("expected_loss"),
-        F.round(F.col("expected_interest") - el, 2).alias("risk_adjusted_income"),
-        F.round(F.try_divide(F.col("expected_interest") - el, F.col("exposure")) * 100, 4).alias(
-            "risk_adjusted_return_pct"
-        ),
-        F.round(F.try_divide(F.col("expected_interest"), F.col("exposure")) * 100, 4).alias("gross_yield_pct"),
+        F.round(interest - el, 2).alias("risk_adjusted_income"),
+        yearly(interest - el).alias("risk_adjusted_return_pct"),
+        yearly(F.col("scheduled_interest")).alias("gross_yield_pct"),
     ).orderBy(*segment)

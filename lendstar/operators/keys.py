@@ -62,9 +62,10 @@ def hash_keys(
     """Unique keys 1..n whose assignment to rows is open but deterministic.
 
     Rows that are equal on ``columns`` are interchangeable, so which of them gets
-    which key does not change the result as a multiset.
+    which key does not change the result as a multiset.  There are several buckets
+    for each shuffle partition, so that partitions get about equal shares.
     """
-    n = buckets or default_buckets(df)
+    n = buckets or 8 * default_buckets(df)
     bucket = F.pmod(F.xxhash64(*columns), F.lit(n))
     order = [F.col(c).asc_nulls_first() for c in columns]
     return _number(df, bucket, order, key)

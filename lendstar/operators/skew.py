@@ -19,18 +19,25 @@ DEFAULT_MAX_HOT_KEYS = 1000
 def hot_keys(df: DataFrame, key: str, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> list:
     """Values of ``key`` holding at least 1/max_hot_keys of the non-NULL rows."""
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    total = counts.agg(F.sum("__n").alias("t")).first()["t"] or 0
-    if total == 0:
-        return []
-    floor = max(1, -(-total // max_hot_keys))
-    return [r[key] for r in counts.where(F.col("__n") >= floor).select(key).collect()]
+    # One row; both readers of the counts share their shuffle.
+    total = F.broadcast(counts.agg(F.sum("__n").alias("__total")))
+    hot = counts.crossJoin(total).where(F.col("__n") * max_hot_keys >= F.col("__total"))
+    return [r[key] for r in hot.select(key).collect()]
 
 
 def join_unique_dimension(
-    facts: DataFrame, dim: DataFrame, key: str, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS
+    facts: DataFrame,
+    dim: DataFrame,
+    key: str,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    hot: list | None = None,
 ) -> DataFrame:
-    """Inner join of ``facts`` to ``dim`` (one row per ``key``), hot keys split off."""
-    hot = hot_keys(facts, key, max_hot_keys)
+    """Inner join of ``facts`` to ``dim`` (one row per ``key``), hot keys split off.
+
+    ``hot``: the result of :func:`hot_keys`, for callers that have it already.
+    """
+    if hot is None:
+        hot = hot_keys(facts, key, max_hot_keys)
     if not hot:
         return facts.join(dim, key)
     is_hot = F.col(key).isin(hot)

@@ -62,7 +62,7 @@ def lookup_snapshot_key(
     return df.join(right, cond, "inner").drop(*[f"__dim_{a}" for a in attrs])
 
 
-def resolve_keys(staging: DataFrame, dims: Dimensions) -> DataFrame:
+def resolve_keys(staging: DataFrame, dims: Dimensions, hot_customers: list | None = None) -> DataFrame:
     """Staged applications with their six dimension keys and the customer's
     latest attributes, resolved in one chain of joins.
 
@@ -71,20 +71,23 @@ def resolve_keys(staging: DataFrame, dims: Dimensions) -> DataFrame:
     column the application view reads; both the fact and the view are
     projections of this frame.  A row matching no dimension row is dropped by
     the inner joins; the trusted reconciliation detects the loss.
+
+    Applications are numbered before the joins: numbering reads its input twice,
+    and staging is cheaper to read again than the joined rows.
     """
+    staging = hash_keys(staging, ["application_id"], "application_key")
     customers = dims.customer.select(
         "customer_id", "customer_key", *[F.col(a).alias(f"customer_{a}") for a in CUSTOMER_ATTRIBUTES]
     )
     located = staging.join(F.broadcast(dims.location), "uf").join(F.broadcast(dims.channel), "channel")
-    joined = join_unique_dimension(located, customers, "customer_id")
+    joined = join_unique_dimension(located, customers, "customer_id", hot=hot_customers)
     joined = lookup_snapshot_key(
         joined, dims.credit_profile, CREDIT_PROFILE_ATTRIBUTES, "credit_profile_key"
     )
     joined = lookup_snapshot_key(
         joined, dims.digital_risk, DIGITAL_PROFILE_ATTRIBUTES, "digital_risk_key"
     )
-    joined = joined.withColumn("date_key", date_key("application_date"))
-    return hash_keys(joined, ["application_id"], "application_key")
+    return joined.withColumn("date_key", date_key("application_date"))
 
 
 def build_fact(staging: DataFrame, dims: Dimensions) -> DataFrame:
@@ -144,7 +147,7 @@ def star_join(fact: DataFrame, dims: Dimensions, include: Iterable[str] = STAR_D
     if "channel" in wanted:
         star = star.join(F.broadcast(dims.channel), "channel_key")
     if "customer" in wanted:
-        star = star.join(dims.customer, "customer_key")
+        star = join_unique_dimension(star, dims.customer, "customer_key")
     if "credit_profile" in wanted:
         star = star.join(dims.credit_profile, "credit_profile_key")
     if "digital_risk" in wanted:
@@ -153,7 +156,11 @@ def star_join(fact: DataFrame, dims: Dimensions, include: Iterable[str] = STAR_D
 
 
 def orphan_key_counts(fact: DataFrame, dims: Dimensions) -> DataFrame:
-    """Per foreign key, fact rows whose key has no dimension row (NULL included)."""
+    """Per foreign key, fact rows whose key has no dimension row (NULL included).
+
+    Rows are counted per key before the join, so a key that many rows share
+    reaches it as one row.
+    """
     checks = [
         ("orphan_customer", "customer_key", dims.customer),
         ("orphan_location", "location_key", dims.location),
@@ -164,8 +171,9 @@ def orphan_key_counts(fact: DataFrame, dims: Dimensions) -> DataFrame:
     ]
     counts = None
     for name, key, dim in checks:
-        missing = fact.select(key).join(dim.select(key), key, "left_anti").agg(
-            F.count(F.lit(1)).alias(name)
+        per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+        missing = per_key.join(dim.select(key), key, "left_anti").agg(
+            F.coalesce(F.sum("__n"), F.lit(0)).alias(name)
         )
         counts = missing if counts is None else counts.crossJoin(missing)
     return counts

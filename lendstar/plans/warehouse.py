@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lendstar.functions.parse import clean_id
 from lendstar.operators import checks, dimensions, keys, marts, star, validation
-from lendstar.operators.skew import join_unique_dimension
+from lendstar.operators.skew import hot_keys, join_unique_dimension
 from lendstar.schema import CUSTOMER_ATTRIBUTES
 from lendstar.sources.feed import spread
 from lendstar.sources.tables import materialize
@@ -114,6 +114,7 @@ class Warehouse:
         "validated",
         "staging",
         "rejected",
+        "hot_customers",
         "dims",
         "resolved",
         "fact",
@@ -180,13 +181,18 @@ class Warehouse:
         return validation.quarantine(self.validated, self.run.started_at)
 
     # ------------------------------------------------------------ star
+    @cached_property
+    def hot_customers(self) -> list:
+        """Customers with so many applications that joins treat them apart."""
+        return hot_keys(self.staging, "customer_id")
+
     @cached_property
     def dims(self) -> star.Dimensions:
         return _LazyDimensions(self)
 
     @cached_property
     def resolved(self) -> DataFrame:
-        resolved = star.resolve_keys(self.staging, self.dims)
+        resolved = star.resolve_keys(self.staging, self.dims, self.hot_customers)
         return materialize(resolved, "resolved") if self.checkpoint else resolved
 
     @cached_property
@@ -212,7 +218,9 @@ class Warehouse:
             "customer_id", *[F.col(a).alias(f"customer_{a}") for a in CUSTOMER_ATTRIBUTES]
         )
         # The customer dimension has written staging by now; read it from there.
-        joined = join_unique_dimension(self.row_view.drop(*CUSTOMER_ATTRIBUTES), latest, "customer_id")
+        joined = join_unique_dimension(
+            self.row_view.drop(*CUSTOMER_ATTRIBUTES), latest, "customer_id", hot=self.hot_customers
+        )
         return marts.with_derived_fields(
             joined.withColumns({a: F.col(f"customer_{a}") for a in CUSTOMER_ATTRIBUTES})
         )
