@@ -7,6 +7,7 @@ are those of the ``tokenizers`` library, at a fraction of the time.
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from functools import lru_cache
 
@@ -14,6 +15,11 @@ import tiktoken
 
 # The word pattern of byte-level BPE tokenizers.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# ``tiktoken`` panics where this pattern meets about a million white-space
+# characters in a row, so runs from this length on are encoded apart.
+LONG_RUN = 100_000
+SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"  # what \s is to tiktoken, not to re
+LONG_SPACE = re.compile(f"(?<!{SPACE}){SPACE}{{{LONG_RUN},}}")
 
 
 def byte_symbols() -> dict[str, int]:
@@ -34,9 +40,23 @@ class ByteBpe:
         special = {x["content"] for x in spec["added_tokens"]}
         symbols = byte_symbols()
         ranks = {bytes(map(symbols.__getitem__, k)): v for k, v in model["vocab"].items() if k not in special}
-        self.encode = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.encode_words, self.encode_space = (
+            tiktoken.Encoding("words", pat_str=x, mergeable_ranks=ranks, special_tokens={}).encode_ordinary for x in (PATTERN, r"\s+")
+        )
         self.id_type = "<u2" if max(model["vocab"].values()) < 1 << 16 else "<u4"
 
+    def encode(self, text: str) -> list[int]:
+        if len(text) < LONG_RUN:
+            return self.encode_words(text)
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            # A run is one word, but for its last character where text follows.
+            end = run.end() - (run.end() < len(text))
+            ids += self.encode_words(text[at : run.start()])
+            ids += self.encode_space(text[run.start() : end])
+            at = end
+        return ids + self.encode_words(text[at:])
+
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian 4-byte integers."""
         return array("I", self.encode(text)).tobytes()

@@ -4,6 +4,7 @@ brute-force rules.  All texts here are made up for the tests."""
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from lendstar.llm import best_fit, piece_counts, sampled_pieces, token_matrices
+from lendstar.llm import best_fit, byte_bpe, piece_counts, sampled_pieces, token_matrices
 from lendstar.llm.byte_bpe import shared_bpe
 from lendstar.llm.pieces import load_pieces
 
@@ -42,6 +43,23 @@ def test_byte_ids_are_those_of_the_tokenizer(reference_bpe, text):
     assert ids == reference_bpe.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("space", [" ", "\n\u3000"])
+@pytest.mark.parametrize("around", [("", ""), ("a ", "b"), ("it's\x1c", "\x1c."), ("x", " \n")])
+def test_byte_ids_of_a_million_spaces_in_a_row(reference_bpe, space, around):
+    text = (space * 1_100_000)[:1_100_000].join(around)
+    ids = np.frombuffer(shared_bpe(BPE).ids(text), "<u4").tolist()
+    assert ids == reference_bpe.encode(text, add_special_tokens=False).ids
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.text(" \n\t\x1c\x85\u2003ab1.'", max_size=40))
+def test_byte_ids_around_runs_encoded_apart(reference_bpe, text):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(byte_bpe, "LONG_RUN", 2)
+        patch.setattr(byte_bpe, "LONG_SPACE", re.compile(f"(?<!{byte_bpe.SPACE}){byte_bpe.SPACE}{{2,}}"))
+        assert shared_bpe(BPE).encode(text) == reference_bpe.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_id_once(spark, reference_bpe):
     length = 64
     rows = best_fit.pack_documents(table(spark, ODD), BPE, length).collect()
