@@ -37,15 +37,28 @@ class ByteBpe:
         model, words = spec["model"], spec["pre_tokenizer"]
         if model["type"] != "BPE" or words["type"] != "ByteLevel" or words["add_prefix_space"] or spec["normalizer"]:
             raise ValueError("only byte-level BPE tokenizers that leave the text as it is are supported")
-        special = {x["content"] for x in spec["added_tokens"]}
+        if any(x["single_word"] or x["lstrip"] or x["rstrip"] for x in spec["added_tokens"]):
+            raise ValueError("added tokens that depend on the text around them are not supported")
+        self.added = {x["content"]: x["id"] for x in spec["added_tokens"]}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.find_added = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if self.added else None
         symbols = byte_symbols()
-        ranks = {bytes(map(symbols.__getitem__, k)): v for k, v in model["vocab"].items() if k not in special}
+        ranks = {bytes(map(symbols.__getitem__, k)): v for k, v in model["vocab"].items() if k not in self.added}
         self.encode_words, self.encode_space = (
             tiktoken.Encoding("words", pat_str=x, mergeable_ranks=ranks, special_tokens={}).encode_ordinary for x in (PATTERN, r"\s+")
         )
-        self.id_type = "<u2" if max(model["vocab"].values()) < 1 << 16 else "<u4"
+        self.id_type = "<u2" if max([*model["vocab"].values(), *self.added.values()]) < 1 << 16 else "<u4"
 
     def encode(self, text: str) -> list[int]:
+        """The text's ids; an added token that stands in it has its own id."""
+        if not self.find_added or not self.find_added.search(text):
+            return self.encode_plain(text)
+        ids = []
+        for i, part in enumerate(self.find_added.split(text)):
+            ids += [self.added[part]] if i % 2 else self.encode_plain(part)
+        return ids
+
+    def encode_plain(self, text: str) -> list[int]:
         if len(text) < LONG_RUN:
             return self.encode_words(text)
         ids, at = [], 0

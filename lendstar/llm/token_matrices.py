@@ -76,12 +76,14 @@ def token_matrix_rows(
     Columns: row_id; ids, ``length`` little-endian unsigned integers of
     ``id_bytes`` bytes, filled up with ``end_id``; cu_seqlens, the cumulative
     piece lengths from 0, where positions start anew; documents and starts, the
-    key of each piece and its place among its document's ids.  A NULL or empty
-    text is the end id alone.
+    key of each piece and its place among its document's ids; last, whether the
+    piece is its document's last one.  Only the final id of such a piece ends a
+    document: any other ``end_id`` within a piece stands in the text itself.  A
+    NULL or empty text is the end id alone.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def pack(block: list[tuple[object, int, np.ndarray]], first: int) -> pa.RecordBatch:
+    def pack(block: list[tuple[object, int, np.ndarray, bool]], first: int) -> pa.RecordBatch:
         rows = fit_decreasing([len(x[2]) for x in block], length)
         out = []
         for members in rows:
@@ -89,8 +91,9 @@ def token_matrix_rows(
             ids = np.concatenate([x[2] for x in pieces])
             filled = np.full(length, end_id, ids.dtype)
             filled[: len(ids)] = ids
-            out.append((filled.tobytes(), np.cumsum([0, *(len(x[2]) for x in pieces)]), [x[0] for x in pieces], [x[1] for x in pieces]))
-        ids, ends, keys, starts = zip(*out)
+            owners, places, _, closing = zip(*pieces)
+            out.append((filled.tobytes(), np.cumsum([0, *(len(x[2]) for x in pieces)]), owners, places, closing))
+        ids, ends, keys, starts, last = zip(*out)
         return pa.RecordBatch.from_arrays(
             [
                 pa.array(range(first, first + len(rows)), pa.int64()),
@@ -99,8 +102,9 @@ def token_matrix_rows(
                 pa.array(ends, pa.list_(pa.int32())),
                 pa.array(keys, pa.list_(key_type[0])),
                 pa.array(starts, pa.list_(pa.int64())),
+                pa.array(last, pa.list_(pa.bool_())),
             ],
-            names=["row_id", "id_bytes", "ids", "cu_seqlens", "documents", "starts"],
+            names=["row_id", "id_bytes", "ids", "cu_seqlens", "documents", "starts", "last"],
         )
 
     key_type: list[pa.DataType] = []
@@ -112,7 +116,7 @@ def token_matrix_rows(
             key_type[:] = [part.schema.field("key").type]
             for owner, content in zip(part.column("key").to_pylist(), part.column("text").to_pylist()):
                 ids = np.append(np.frombuffer(bpe.ids(content or ""), np.uint32), np.uint32(end_id)).astype(bpe.id_type)
-                block += [(owner, a, ids[a : a + length]) for a in range(0, len(ids), length)]
+                block += [(owner, a, ids[a : a + length], a + length >= len(ids)) for a in range(0, len(ids), length)]
                 held += len(ids)
                 if held >= BLOCK_IDS:
                     yield (packed := pack(block, row_id))
@@ -123,7 +127,7 @@ def token_matrix_rows(
     kind = documents.schema[key].dataType.simpleString()
     return documents.select(documents[key].alias("key"), documents[text].alias("text")).mapInArrow(
         run,
-        f"row_id bigint, id_bytes int, ids binary, cu_seqlens array<int>, documents array<{kind}>, starts array<bigint>",
+        f"row_id bigint, id_bytes int, ids binary, cu_seqlens array<int>, documents array<{kind}>, starts array<bigint>, last array<boolean>",
     )
 
 

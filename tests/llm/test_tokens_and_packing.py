@@ -21,7 +21,7 @@ from lendstar.llm.pieces import load_pieces
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 BPE = (FOLDER / "byte_bpe_50k.json").read_text()
 PIECES = (FOLDER / "piece_bpe_32k.model").read_bytes()
-ODD = [None, "", " ", "a", "  two  spaces \n\t x ", "same", "same", "▁mark▁", "日本語 ไทย 😀", "<|endoftext|>", "it's we'll 12.5%", "x" * 3000, "word " * 3000]
+ODD = [None, "", " ", "a", "  two  spaces \n\t x ", "same", "same", "▁mark▁", "日本語 ไทย 😀", "<|endoftext|>", "a  <|endoftext|> b", "<|endoftext|>" * 300, "it's we'll 12.5%", "x" * 3000, "word " * 3000]
 TEXTS = st.text(st.characters(exclude_categories=["Cs"]), max_size=60)
 
 
@@ -31,13 +31,11 @@ def table(spark, texts, key_of=lambda i: i):
 
 @pytest.fixture(scope="module")
 def reference_bpe():
-    found = Tokenizer.from_str(BPE)
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_str(BPE)
 
 
 @settings(max_examples=200, deadline=None)
-@given(TEXTS)
+@given(st.one_of(TEXTS, st.lists(st.sampled_from(["<|endoftext|>", "<|endof", "text|>", " ", "\n", "a"]), max_size=12).map("".join)))
 def test_byte_ids_are_those_of_the_tokenizer(reference_bpe, text):
     ids = np.frombuffer(shared_bpe(BPE).ids(text), "<u4").tolist()
     assert ids == reference_bpe.encode(text, add_special_tokens=False).ids
@@ -124,16 +122,19 @@ def test_token_matrix_gives_back_every_document(spark, reference_bpe):
     rows = token_matrices.token_matrix_rows(table(spark, ODD), BPE, length=128).collect()
     assert len({x.row_id for x in rows}) == len(rows)
     ids, positions = token_matrices.read_matrix(rows)
-    found = {}
+    found, ends = {}, {}
     for line, places, row in zip(ids, positions, rows):
         assert len(line) == 128
-        for document, start, a, b in zip(row.documents, row.starts, row.cu_seqlens, row.cu_seqlens[1:]):
+        for document, start, last, a, b in zip(row.documents, row.starts, row.last, row.cu_seqlens, row.cu_seqlens[1:]):
             found.setdefault(document, {})[start] = line[a:b].tolist()
+            if last:
+                ends.setdefault(document, []).append(start + b - a)
             assert places[a:b].tolist() == list(range(b - a))
         assert set(line[row.cu_seqlens[-1] :].tolist()) <= {50256}
     for i, text in enumerate(ODD):
         whole = [x for _, part in sorted(found[i].items()) for x in part]
         assert whole == [*reference_bpe.encode(text or "", add_special_tokens=False).ids, 50256]
+        assert ends[i] == [len(whole)]
 
 
 def test_sampled_pieces_decode_to_the_text_and_repeat(spark):
