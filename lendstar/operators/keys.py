@@ -7,7 +7,7 @@ table with one row per bucket, so broadcasting it has a known bound.
 
 * Keys whose order is open use a hash of the ordering columns as the bucket.
 * Keys that must follow the natural-key order use range buckets cut at sampled
-  values of the leading column.  The cut points only affect balance, never the
+  values of the ordering columns.  The cut points only affect balance, never the
   result: a bucket is a pure function of the value, so keys are deterministic
   and a recomputed plan yields the same keys.
 """
@@ -71,20 +71,20 @@ def hash_keys(
     return _number(df, bucket, order, key)
 
 
-def range_cuts(values: DataFrame, buckets: int) -> list:
-    """Up to ``buckets - 1`` cut points from a bounded sample of a one-column
-    frame.  Any cut points give correct keys; good ones give even buckets, so
-    the sample is drawn from the whole table by a hash of the values."""
+def range_cuts(values: DataFrame, buckets: int) -> list[tuple]:
+    """Up to ``buckets - 1`` cut points, each a value per column, from a bounded
+    sample.  Any cut points give correct keys; good ones give even buckets, so
+    the sample is drawn from all distinct rows by a hash of their values."""
     if buckets <= 1:
         return []
-    column = values.columns[0]
     sample = (
-        values.where(F.col(column).isNotNull())
-        .orderBy(F.xxhash64(column), column)
+        values.dropna()
+        .distinct()
+        .orderBy(F.xxhash64(*values.columns), *values.columns)
         .limit(_SAMPLE_ROWS)
         .collect()
     )
-    distinct = sorted({r[0] for r in sample})
+    distinct = sorted(tuple(r) for r in sample)
     if len(distinct) < 2:
         return []
     step = max(1, len(distinct) // buckets)
@@ -99,31 +99,38 @@ def ordered_keys(
 ) -> DataFrame:
     """Keys 1..n in ascending order of ``columns`` (NULLs first).
 
-    The leading column is cut into ranges (``cuts``, sampled from ``df`` when not
-    given); rows are numbered inside their range and shifted by the sizes of all
-    lower ranges.
+    Rows are cut into ranges at ``cuts``, which hold values of all or the leading
+    columns and are sampled from ``df`` when not given.  They are numbered inside
+    their range and shifted by the sizes of all lower ranges.
     """
-    lead = columns[0]
     order = [F.col(c).asc_nulls_first() for c in columns]
     if cuts is None:
-        cuts = range_cuts(df.select(lead), min(default_buckets(df), _MAX_RANGE_BUCKETS))
-    return _number(df, _range_bucket(F.col(lead), cuts), order, key)
+        cuts = range_cuts(df.select(*columns), min(default_buckets(df), _MAX_RANGE_BUCKETS))
+    return _number(df, _range_bucket(columns, cuts), order, key)
 
 
-def _range_bucket(value: Column, cuts: list) -> Column:
-    """Index of the range holding ``value`` among sorted ``cuts``: a balanced
-    binary search written as nested CASE, so it costs log2(len(cuts)) compares.
-    NULL sorts first and lands in bucket 0."""
+def _is_below(columns: Sequence[str], cut: tuple) -> Column:
+    """Whether a row sorts before ``cut``, by the first column that differs; NULL sorts first."""
+    value = F.col(columns[0])
+    below = value.isNull() | (value < F.lit(cut[0]))
+    if len(cut) == 1:
+        return below
+    return below | ((value == F.lit(cut[0])) & _is_below(columns[1:], cut[1:]))
+
+
+def _range_bucket(columns: Sequence[str], cuts: list) -> Column:
+    """Index of the range holding a row among sorted ``cuts``: a balanced binary
+    search written as nested CASE, so it costs log2(len(cuts)) compares.  A cut on
+    one column may be the plain value."""
 
     def search(lo: int, hi: int) -> Column:
         if lo == hi:
             return F.lit(lo)
         mid = (lo + hi) // 2
-        return F.when(value < F.lit(cuts[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
+        cut = cuts[mid] if isinstance(cuts[mid], tuple) else (cuts[mid],)
+        return F.when(_is_below(columns, cut), search(lo, mid)).otherwise(search(mid + 1, hi))
 
-    if not cuts:
-        return F.lit(0)
-    return F.when(value.isNull(), F.lit(0)).otherwise(search(0, len(cuts)))
+    return search(0, len(cuts))
 
 
 def small_table_keys(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:

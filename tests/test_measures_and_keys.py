@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lendstar.functions.calendar import calendar_columns
 from lendstar.functions.measures import aggregate_measures, rate_pct, rounded_mean
+from lendstar.operators import keys
 from lendstar.operators.keys import hash_keys, ordered_keys, small_table_keys
 
 
@@ -87,6 +88,25 @@ def test_ordered_keys_follow_the_natural_order(spark):
     assert sorted((r["customer_key"], r["customer_id"]) for r in sampled.collect()) == got
 
 
+def test_ordered_keys_split_one_large_file(spark, monkeypatch):
+    rows = [(1, f"C{i:04d}") for i in range(3000)] + [(i % 3 + 2, f"B{i:02d}") for i in range(30)] + [(None, "A"), (1, None)]
+    df = spark.createDataFrame(rows, "file bigint, customer_id string").repartition(4)
+    monkeypatch.setattr(keys, "_SAMPLE_ROWS", 400)
+    monkeypatch.setattr(keys, "default_buckets", lambda df: 8)
+    got = sorted((r["k"], r["file"], r["customer_id"]) for r in ordered_keys(df, ["file", "customer_id"], "k").collect())
+    assert [x[1:] for x in got] == sorted(rows, key=lambda x: (x[0] or 0, x[1] or ""))
+    assert [x[0] for x in got] == list(range(1, len(rows) + 1))
+    monkeypatch.setattr(keys, "_number", lambda df, bucket, order, key: df.groupBy(bucket.alias("bucket")).count())
+    sizes = [r["count"] for r in ordered_keys(df, ["file", "customer_id"], "k").collect()]
+    assert len(sizes) == 8 and max(sizes) < 1000
+
+
+def test_range_cuts_ignore_repeats(spark, monkeypatch):
+    monkeypatch.setattr(keys, "_SAMPLE_ROWS", 50)
+    values = spark.range(20_000).select((F.col("id") % 20).alias("v"))
+    assert len(keys.range_cuts(values, 4)) == 3
+
+
 def test_small_table_keys(spark):
     df = spark.createDataFrame([("SP",), ("AC",), ("ZZ",)], "uf string")
     got = {r["uf"]: r["k"] for r in small_table_keys(df, ["uf"], "k").collect()}
