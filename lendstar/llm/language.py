@@ -182,6 +182,12 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
-    """The rows, all columns unchanged, whose language is found with a score of ``least`` or more."""
+    """The rows, all columns unchanged, whose language is found with a score of ``least`` or more.
+
+    A model that has learned no language can't score texts; then only rows whose
+    text is NULL or has no letter are dropped.
+    """
+    if not model.languages:
+        return keep_texts(documents, "text", lambda texts: np.array([bool(x and LETTER.search(x)) for x in texts]))
     shared = documents.sparkSession.sparkContext.broadcast(model)
     return keep_texts(documents, "text", lambda texts: shared.value.identify(texts)[1] >= least)

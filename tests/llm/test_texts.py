@@ -189,7 +189,10 @@ def test_languages_of_unseen_texts(spark):
     assert len(odd) == len(ODD) and all(odd[i].lang_pred == "und" and odd[i].score == 0 for i in range(3))
     kept = language.keep_identified(table(spark, ODD), model, 0.0001)
     assert {x.doc_id for x in kept.collect()} == set(range(3, len(ODD)))
-    assert language.fit_language(rows.limit(0)).identify(["text"])[0] == ["und"]
+    unlearned = language.fit_language(rows.limit(0))
+    assert unlearned.identify(["text"])[0] == ["und"]
+    kept = language.keep_identified(table(spark, [*ODD, "12 ... 3"]), unlearned)
+    assert {x.doc_id for x in kept.collect()} == set(range(3, len(ODD)))
 
 
 # Licenses and versions
