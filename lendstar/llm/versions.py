@@ -62,10 +62,17 @@ class Sketches:
             np.add.at(self.keys, cells, keys * times.view(np.uint64))
             np.add.at(self.checks, cells, mixed(keys, 3) * times.view(np.uint64))
 
-    def digest(self) -> list[str]:
-        """A hexadecimal number per text that stands for its sketch."""
+    def dump(self) -> list[bytes]:
+        """Each text's sketch as bytes, from which :meth:`load` restores it."""
         table = np.stack([self.count.view(np.uint64), self.keys, self.checks], axis=1).reshape(-1, self.cells * 3)
-        return [xxhash.xxh3_128_hexdigest(x) for x in table]
+        return [x.tobytes() for x in table]
+
+    @classmethod
+    def load(cls, dumped: list[bytes]) -> Sketches:
+        out = cls(0, len(dumped[0]) // 24)
+        table = np.frombuffer(b"".join(dumped), np.uint64).reshape(-1, 3)
+        out.count, out.keys, out.checks = table[:, 0].astype(np.int64), table[:, 1].copy(), table[:, 2].copy()
+        return out
 
     def __sub__(self, other: Sketches) -> Sketches:
         out = Sketches(0, self.cells)
@@ -103,22 +110,94 @@ def sketch(digests: list[np.ndarray], cells: int = CELLS) -> Sketches:
     return out
 
 
-def likeness(left: list[np.ndarray], right: list[np.ndarray], cells: int = CELLS) -> np.ndarray:
-    """Twice the shared sentences by all sentences of both, for each pair of texts.
+def differing(left: list[np.ndarray], right: list[np.ndarray], cells: int = CELLS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The digests that one text of a pair has more than the other: the pair's
+    place, the digest, and 1 for the left or -1 for the right text.
 
     Sketches grow until all differences are recovered, at most to a hundred cells
     per sentence: only sentences with equal digests could still hide there.
     """
-    size = np.array([len(a) + len(b) for a, b in zip(left, right)], np.int64)
     rest = sketch(left, cells) - sketch(right, cells)
-    differing = np.bincount(rest.peel()[0], minlength=len(left))
+    found = rest.peel()
     again = np.flatnonzero(rest.unfinished())
-    out = 1 - differing / np.maximum(size, 1)
-    if len(again) and cells < 100 * size.max():
-        out[again] = likeness([left[i] for i in again], [right[i] for i in again], cells * GROWTH)
+    if len(again) and cells < 100 * max(len(a) + len(b) for a, b in zip(left, right)):
+        owners, keys, sides = differing([left[i] for i in again], [right[i] for i in again], cells * GROWTH)
+        done = ~np.isin(found[0], again)
+        found = tuple(np.concatenate([x[done], y]) for x, y in zip(found, (again[owners], keys, sides)))
+    return found
+
+
+def likeness(left: list[np.ndarray], right: list[np.ndarray], cells: int = CELLS) -> np.ndarray:
+    """Twice the shared sentences by all sentences of both, for each pair of texts."""
+    size = np.array([len(a) + len(b) for a, b in zip(left, right)], np.int64)
+    return 1 - np.bincount(differing(left, right, cells)[0], minlength=len(left)) / np.maximum(size, 1)
+
+
+def by_side(found: tuple[np.ndarray, np.ndarray, np.ndarray], n_pairs: int) -> list[pa.Array]:
+    """For each pair, the digests of the left text alone and those of the right one alone."""
+    out = []
+    for side in (1, -1):
+        owners, keys = (x[found[2] == side] for x in found[:2])
+        order = np.lexsort((keys, owners))
+        starts = np.searchsorted(owners[order], np.arange(n_pairs + 1))
+        out.append(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(keys[order].view(np.int64))))
     return out
 
 
+def compare(left: list[np.ndarray], right: list[np.ndarray]) -> dict[str, pa.Array]:
+    """The columns of :func:`compare_versions` for pairs of texts, given their digests."""
+    only_left, only_right = by_side(differing(left, right), len(left))
+    size = np.array([len(a) + len(b) for a, b in zip(left, right)], np.int64)
+    apart = np.diff(only_left.offsets.to_numpy()) + np.diff(only_right.offsets.to_numpy())
+    return {
+        "left_sketch": pa.array(sketch(left).dump(), pa.binary()),
+        "right_sketch": pa.array(sketch(right).dump(), pa.binary()),
+        "only_left": only_left,
+        "only_right": only_right,
+        "likeness": pa.array(1 - apart / np.maximum(size, 1)),
+    }
+
+
+def compare_versions(pairs: DataFrame, left: str, right: str, key: str = "doc_id") -> DataFrame:
+    """How the two texts of each row differ; NULL counts as empty.
+
+    Columns: the key; left_sketch and right_sketch, which can be stored and
+    compared later by :func:`compare_sketches`; only_left and only_right, the
+    digests of sentences that one text alone has; likeness.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(slices(batches, "left"), "right"):
+            digests = ([sentence_digests(x or "") for x in part.column(side).to_pylist()] for side in ("left", "right"))
+            found = compare(*digests)
+            yield pa.RecordBatch.from_arrays([part.column("key"), *found.values()], names=[key, *found])
+
+    kind = pairs.schema[key].dataType.simpleString()
+    return pairs.select(pairs[key].alias("key"), pairs[left].alias("left"), pairs[right].alias("right")).mapInArrow(
+        run,
+        f"`{key}` {kind}, left_sketch binary, right_sketch binary, only_left array<bigint>, only_right array<bigint>, likeness double",
+    )
+
+
+def compare_sketches(pairs: DataFrame, left: str, right: str, key: str = "doc_id") -> DataFrame:
+    """only_left and only_right (see :func:`compare_versions`) from two stored
+    sketches, and whether they are complete: a sketch holds some 70 differences."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "left"):
+            one, other = (Sketches.load(part.column(side).to_pylist()) for side in ("left", "right"))
+            rest = one - other
+            columns = by_side(rest.peel(), part.num_rows)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("key"), *columns, pa.array(~rest.unfinished())], names=[key, "only_left", "only_right", "complete"]
+            )
+
+    kind = pairs.schema[key].dataType.simpleString()
+    return pairs.select(pairs[key].alias("key"), pairs[left].alias("left"), pairs[right].alias("right")).mapInArrow(
+        run, f"`{key}` {kind}, only_left array<bigint>, only_right array<bigint>, complete boolean"
+    )
+
+
 def edited(text: str, following: str) -> str:
     """The text with its second half replaced by the beginning of the following one."""
     half = len(text) // 2
@@ -179,15 +258,15 @@ def fingerprint_versions(documents: DataFrame) -> DataFrame:
                 continue
             texts = [edited(rows[i][3], rows[i + 1][3]) for i in own]
             plain, changed, following = [digests[i] for i in own], [sentence_digests(x) for x in texts], [digests[i + 1] for i in own]
+            to_edited, to_next = compare(plain, changed), compare(plain, following)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([rows[i][2] for i in own], part.schema.field("doc_id").type),
                     pa.array([len(rows[i][3]) for i in own], pa.int64()),
                     pa.array([hashlib.sha256(x.encode("utf-8", "surrogatepass")).hexdigest() for x in texts]),
-                    pa.array(sketch(plain).digest()),
-                    pa.array(sketch(changed).digest()),
-                    pa.array(likeness(plain, changed)),
-                    pa.array(likeness(plain, following)),
+                    *(pa.array([xxhash.xxh3_128_hexdigest(x) for x in to_edited[side].to_pylist()]) for side in ("left_sketch", "right_sketch")),
+                    to_edited["likeness"],
+                    to_next["likeness"],
                 ],
                 names=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"],
             )

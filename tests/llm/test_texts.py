@@ -224,6 +224,20 @@ def test_likeness_is_that_of_the_sentences(left, right):
     assert versions.likeness([one], [other], cells=6)[0] == pytest.approx(expected)
 
 
+def test_versions_give_their_differing_digests_by_side(spark):
+    long = [". ".join(f"{word} {i}" for i in range(500)) for word in ("old", "new")]
+    pairs = [("a. b. c", "a. c. d. c"), (None, "x"), ("same", "same"), tuple(long)]
+    rows = spark.createDataFrame([(i, *x) for i, x in enumerate(pairs)], "doc_id bigint, old string, new string")
+    compared = versions.compare_versions(rows, "old", "new")
+    stored = {x.doc_id: x for x in versions.compare_sketches(compared, "left_sketch", "right_sketch").collect()}
+    for x in compared.collect():
+        one, other = (set(versions.sentence_digests(t or "").view(np.int64).tolist()) for t in pairs[x.doc_id])
+        assert (set(x.only_left), set(x.only_right)) == (one - other, other - one)
+        assert stored[x.doc_id].complete == (x.doc_id != 3)
+        if x.doc_id != 3:
+            assert (stored[x.doc_id].only_left, stored[x.doc_id].only_right) == (x.only_left, x.only_right)
+
+
 def test_version_fingerprints_follow_the_order_of_ids(spark):
     texts = [*ODD, *sentences("some words that stand here. And there", 50, 6, 30)]
     ids = random.Random(7).sample(range(-500, 10_000), len(texts))
