@@ -13,7 +13,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendstar.llm import best_fit, language, licenses, piece_counts, quality, sampled_pieces, simhash, token_matrices, toxicity, versions
+from lendstar.llm import (
+    best_fit, divergence, filter_audit, jaccard, language, licenses, piece_counts, quality, sampled_pieces, simhash, token_matrices, toxicity, versions,
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -95,3 +97,19 @@ def piece_totals(spark: SparkSession, tables: str) -> DataFrame:
 def version_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprints of each document and of a version with its second half replaced."""
     return versions.fingerprint_versions(read(spark, tables, "documents"))
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each source's wording lies from the other sources of its language, and its 200 most typical terms."""
+    return divergence.divergence(read(spark, tables, "documents"))
+
+
+def similar_text_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's number of distinct shingles of three words and the smallest
+    doc_id of its group of texts that share 90 percent of theirs."""
+    return jaccard.similar_sets(read(spark, tables, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What each of five text filters removes per source, in all 120 orders."""
+    return filter_audit.audit_filters(read(spark, tables, "documents"), read(spark, tables, "labels"))
