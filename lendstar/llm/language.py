@@ -7,11 +7,11 @@ its positions.  It is trained in numpy by backpropagation through time.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ CHUNK = 96
 UNITS = 8
 BLOCK = 4096  # chunks that run through the network together
 SAMPLE_ROWS, EXCERPT = 6_000, 400
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -157,16 +157,18 @@ def train(texts: list[str], marks: list[str], steps: int = 400, rows: int = 256,
 
 
 def fit_language(documents: DataFrame, most_rows: int = SAMPLE_ROWS, steps: int = 400) -> LanguageModel:
-    """Learn from text and lang of at most ``most_rows`` rows, chosen by a hash of
-    the id; of each, an excerpt of 400 characters from a random place."""
+    """Learn from text and lang of at most ``most_rows`` ids, chosen by a hash of the
+    id; of each, an excerpt of 400 characters from a random place.
+
+    Only ids are sorted, in tasks, and only the chosen texts reach the driver,
+    however many tasks read the table.
+    """
+    usable = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & F.col("doc_id").isNotNull())
+    chosen = usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows).distinct()
     place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - EXCERPT, F.lit(1))).cast("int") + 1
-    rows = (
-        documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select(F.xxhash64("doc_id").alias("turn"), F.substring("text", place, F.lit(EXCERPT)).alias("text"), "lang")
-        .orderBy("turn", "text", "lang")
-        .limit(most_rows)
-    )
-    found: pd.DataFrame = rows.toPandas()
+    excerpt = F.struct(F.substring("text", place, F.lit(EXCERPT)).alias("text"), "lang")
+    rows = usable.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min(excerpt).alias("one")).select(F.xxhash64("doc_id").alias("turn"), "one.*")
+    found: pd.DataFrame = rows.toPandas().sort_values(["turn", "text"], ignore_index=True)
     return train(found["text"].tolist(), found["lang"].tolist(), steps)
 
 

@@ -7,7 +7,9 @@ by the ``regex`` library then verifies the place and counts its edits.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from functools import cache
+from itertools import accumulate
 
 import ahocorasick
 import pyarrow as pa
@@ -48,7 +50,7 @@ def _notices() -> tuple[ahocorasick.Automaton, list[tuple[str, str, int, regex.P
     notices = []
     for number, (words, label) in enumerate(NOTICES.items()):
         edits = len(words) // LETTERS_PER_EDIT - 1
-        notices.append((words, label, edits, regex.compile(rf"(?b)\b(?:{words}){{e<={edits}}}\b")))
+        notices.append((words, label, edits, regex.compile(rf"(?b)(?<![^ ])(?:{words}){{e<={edits}}}(?![^ ])")))
         cuts = [i * len(words) // (edits + 1) for i in range(edits + 2)]
         for start, end in zip(cuts, cuts[1:]):
             parts.setdefault(words[start:end], []).append((number, end))
@@ -59,9 +61,15 @@ def _notices() -> tuple[ahocorasick.Automaton, list[tuple[str, str, int, regex.P
     return found, notices
 
 
+def word_starts(plain: str) -> list[int]:
+    """Where each word of a text with single spaces starts."""
+    return list(accumulate((len(x) + 1 for x in plain.split(" ")[:-1]), initial=0))
+
+
 def find_notices(plain: str) -> list[tuple[str, int, int, int]]:
     """(label, first word, word after the last, edits) of each notice in a text of
-    lower-case words with single spaces."""
+    lower-case words with single spaces.  A notice starts and ends with a word."""
+    starts: list[int] = []
     automaton, notices = _notices()
     found, done = {}, {}
     for last, places in automaton.iter(plain):
@@ -70,22 +78,25 @@ def find_notices(plain: str) -> list[tuple[str, int, int, int]]:
             start = last + 1 - end
             if start + edits < done.get(number, -1):
                 continue  # inside a match found already
-            low = max(0, start - edits)
-            match = pattern.search(plain, low, start + len(words) + edits)
-            if match:
-                done[number] = match.end()
-                first = plain.count(" ", 0, match.start())
+            # The window ends with a space or beyond the reach of any match, never just inside a word.
+            low, high = max(0, start - edits - 1), start + len(words) + 2 * edits + 2
+            match = pattern.search(plain[low:high])
+            if match and low + match.end() < min(high, len(plain) + 1) and (match.start() or not low):
+                starts = starts or word_starts(plain)
+                done[number] = low + match.end()
+                first = bisect_right(starts, low + match.start()) - 1
                 found[label, first, first + 1 + match[0].count(" ")] = sum(match.fuzzy_counts)
     return sorted((*place, edits) for place, edits in found.items())
 
 
 def find_phrases(plain: str) -> list[tuple[str, int]]:
     """(label, first word) of every place where a phrase's words follow each other."""
-    found, framed = [], f" {plain} "
+    found, framed, starts = [], f" {plain} ", []
     for phrase, label in PHRASES.items() if "license" in plain else ():
         at = framed.find(f" {phrase} ")
         while at >= 0:
-            found.append((label, framed.count(" ", 0, at)))
+            starts = starts or word_starts(plain)
+            found.append((label, bisect_right(starts, at) - 1))
             at = framed.find(f" {phrase} ", at + 1)
     return found
 

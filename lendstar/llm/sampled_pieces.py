@@ -89,6 +89,21 @@ def uniform_draws(seeds: np.ndarray, places: np.ndarray) -> np.ndarray:
     return ((x ^ x >> np.uint64(31)) >> np.uint64(11)) / float(1 << 53)
 
 
+def uncrossed_parts(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the parts of a lattice start and end that no piece crosses.
+
+    Every segmentation has a break there, so the parts are sampled side by side.
+    Words are such parts; so are most characters of a script without spaces.
+    """
+    crossing = np.zeros(pieces.shape[1] + 1, np.int64)
+    for more in range(1, len(pieces)):
+        last = np.flatnonzero(pieces[more])
+        np.add.at(crossing, last - more + 1, 1)
+        np.add.at(crossing, last + 1, -1)
+    starts = np.flatnonzero(np.cumsum(crossing[:-1]) == 0)
+    return starts, np.append(starts[1:], pieces.shape[1])[: len(starts)]
+
+
 class PieceSampler:
     def __init__(self, model: PieceModel, sharpness: float):
         """sharpness: exponent of the probabilities; below 1 samples are more varied."""
@@ -103,15 +118,15 @@ class PieceSampler:
         chars = np.frombuffer((" " + " ".join(texts)).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
         spaces = chars == ord(" ")
         chars = np.where(chars == ord(SPACE), LITERAL_SPACE_MARK, np.where(spaces, ord(SPACE), chars))
-        word_starts = np.flatnonzero(spaces)
-        word_ends = np.append(word_starts[1:], len(chars))
-        pieces = self.trie.lattice(chars, np.repeat(word_ends, word_ends - word_starts) - np.arange(len(chars)))
+        words = np.append(np.flatnonzero(spaces), len(chars))
+        pieces = self.trie.lattice(chars, np.repeat(words[1:], np.diff(words)) - np.arange(len(chars)))
+        starts, ends = uncrossed_parts(pieces)
         pieces[0, pieces[0] == 0] = len(self.weights) - 1
         draws = uniform_draws(np.repeat(seeds, sizes), np.arange(len(chars)) - np.repeat(text_starts[:-1], sizes))
-        back = self._filter(pieces, draws, word_starts, word_ends)
+        back = self._filter(pieces, draws, starts, ends)
 
         is_end = np.zeros(len(chars), bool)
-        at, first = word_ends - 1, word_starts
+        at, first = ends - 1, starts
         while len(at):
             is_end[at] = True
             at = at - back[at]

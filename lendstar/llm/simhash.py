@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lendstar.llm.components import smallest_members
+from lendstar.operators.components import smallest_members
 from lendstar.llm.golay import nearby_codewords
 from lendstar.llm.texts import map_texts
 from lendstar.sources.tables import materialize

@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lendstar.llm import boosting, golay, language, licenses, quality, simhash, toxicity, versions
-from lendstar.llm.components import smallest_members
+from lendstar.operators.components import smallest_members
 
 ODD = [None, "", " \n\t ", "a", "same text here", "same text here", "Two  spaces\nand\nand\nlines", "日本語 😀", "one two three one two three", "long " * 5000]
 EXTRA = "doc_id bigint, text string, score string, print string, root string"
