@@ -17,13 +17,11 @@ file, and blank outcomes are accepted as unknown.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendstar.operators.keys import ordered_keys
-from lendstar.operators.validation import ERRORS, RAW_STRUCT, evaluate_rules, raw_record, store_values
+from lendstar.operators.validation import REJECTED, STAGED, evaluate_rules
 from lendstar.schema import BUSINESS_COLUMNS, CUSTOMER_ATTRIBUTES, RAW_COLUMNS
 
 STATE_COLUMNS: tuple[str, ...] = (*BUSINESS_COLUMNS, "first_source_file", "last_source_file")
@@ -51,10 +49,9 @@ def validate_files(raw: DataFrame) -> DataFrame:
     return evaluate_rules(raw, duplicate_scope=["source_file"], outcomes_optional=True)
 
 
-def valid_rows(validated: DataFrame, files: DataFrame) -> DataFrame:
-    """Valid rows at stored types, tagged with their file's rank."""
-    valid = validated.where(F.size(ERRORS) == 0).select(*store_values(validated), "source_file")
-    return valid.join(files.select("source_file", _RANK), "source_file")
+def valid_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Valid rows of stored lines (see :func:`~lendstar.operators.validation.split_lines`) with their file's rank."""
+    return lines.where(F.col("layer") == STAGED).select(*BUSINESS_COLUMNS, "source_file").join(files.select("source_file", _RANK), "source_file")
 
 
 def record_hash(columns=BUSINESS_COLUMNS) -> Column:
@@ -76,88 +73,83 @@ def tag_batches(raw: DataFrame) -> DataFrame:
 
 
 def append_to_history(history: DataFrame | None, raw: DataFrame) -> DataFrame:
-    """Lines of files not yet in the history, tagged; appending a file twice is a no-op."""
+    """Lines that the history lacks, tagged; appending a file twice is a no-op.
+
+    A line without a file name is new unless the history has an equal one, with
+    the same load time, also without a file name.
+    """
     tagged = tag_batches(raw)
     if history is None:
         return tagged
-    seen = history.select("batch_id").distinct()
-    return tagged.join(seen, "batch_id", "left_anti").select(*tagged.columns)
+    named = tagged.join(history.where(F.col("source_file").isNotNull()).select("batch_id").distinct(), "batch_id", "left_anti")
+    stray = history.where(F.col("source_file").isNull()).select(F.col("record_hash").alias("__hash"), F.col("ingested_at").alias("__at")).distinct()
+    same = (F.col("record_hash") == F.col("__hash")) & F.col("ingested_at").eqNullSafe(F.col("__at"))
+    unnamed = tagged.where(F.col("source_file").isNull()).join(stray, same, "left_anti")
+    return named.where(F.col("source_file").isNotNull()).select(*tagged.columns).unionByName(unnamed.select(*tagged.columns))
 
 
-def _same(a: str, b: str) -> Column:
-    return reduce(lambda x, y: x & y, [F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in BUSINESS_COLUMNS])
+def values_digest() -> Column:
+    """A digest of the 42 stored fields; NULLs count by their place, as hashing skips them."""
+    missing = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in BUSINESS_COLUMNS])
+    return F.struct(F.xxhash64(missing, *BUSINESS_COLUMNS), F.hash(missing, *BUSINESS_COLUMNS))
 
 
 def classify_changes(rows: DataFrame, state: DataFrame | None = None) -> DataFrame:
-    """Action of every valid row against the state before its file.
+    """Every valid row with its action against the state before its file.
 
     ``rows`` are valid rows with ``file_rank``; ``state`` (optional) holds the
-    current applications, which count as coming before every row.  Returns the
-    rows with ``action`` and the columns of the row before them.
+    current applications, which count as coming before every row.  One pass over
+    the rows of each application adds: ``action`` (NULL for rows of the state);
+    ``is_last``, true for the row that is the state from now on;
+    ``first_source_file`` and ``last_source_file`` as of that row; ``changed``,
+    whether a row up to it was inserted or updated; and ``inserted_rank``.
     """
-    values = F.struct(*BUSINESS_COLUMNS)
-    events = rows.select("application_id", _RANK, "source_file", values.alias("v"), F.lit(False).alias("is_state"))
+    none = F.lit(None).cast("string")
+    events = rows.select(*BUSINESS_COLUMNS, _RANK, "source_file", none.alias("__first"), none.alias("__last"), F.lit(False).alias("is_state"))
     if state is not None:
         events = events.unionByName(
             state.select(
-                "application_id",
-                F.lit(0).cast("bigint").alias(_RANK),
-                F.col("last_source_file").alias("source_file"),
-                F.struct(*BUSINESS_COLUMNS).alias("v"),
-                F.lit(True).alias("is_state"),
+                *BUSINESS_COLUMNS, F.lit(0).cast("bigint").alias(_RANK), none.alias("source_file"),
+                F.col("first_source_file").alias("__first"), F.col("last_source_file").alias("__last"), F.lit(True).alias("is_state"),
             )
         )
     # Rows of one application: bounded by the number of files that deliver it.
-    w = Window.partitionBy("application_id").orderBy(_RANK)
-    with_prev = events.withColumn("prev", F.lag("v").over(w))
+    by_file = Window.partitionBy("application_id").orderBy(_RANK)
+    so_far = by_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    digested = events.withColumn("__digest", values_digest())
     action = (
-        F.when(F.col("prev").isNull(), F.lit("insert"))
-        .when(_same("v", "prev"), F.lit("unchanged"))
+        F.when(F.col("is_state"), none)
+        .when(F.col("__before").isNull(), F.lit("insert"))
+        .when(F.col("__before") == F.col("__digest"), F.lit("unchanged"))
         .otherwise(F.lit("update"))
     )
-    return with_prev.withColumn("action", F.when(~F.col("is_state"), action))
+    acted = digested.withColumns({"__before": F.lag("__digest").over(by_file), "is_last": F.lead(_RANK).over(by_file).isNull()}).withColumn("action", action)
+    inserted, applied = F.col("action") == "insert", F.col("action").isin("insert", "update")
+    return acted.withColumns(
+        {
+            "first_source_file": F.first(F.coalesce("__first", F.when(inserted, F.col("source_file"))), ignorenulls=True).over(so_far),
+            "last_source_file": F.last(F.coalesce("__last", F.when(applied, F.col("source_file"))), ignorenulls=True).over(so_far),
+            "changed": F.coalesce(F.max(applied).over(so_far), F.lit(False)),
+            "inserted_rank": F.min(F.when(inserted, F.col(_RANK))).over(so_far),
+        }
+    ).drop("__digest", "__before", "__first", "__last")
 
 
 def change_actions(classified: DataFrame) -> DataFrame:
     return classified.where(~F.col("is_state")).select("source_file", "application_id", "action")
 
 
-def current_state(classified: DataFrame, state: DataFrame | None = None) -> DataFrame:
+def current_state(classified: DataFrame) -> DataFrame:
     """Each application's latest values with the files that inserted it and that
     last changed it."""
-    applied = F.col("action").isin("insert", "update")
-    per_app = classified.groupBy("application_id").agg(
-        F.max_by("v", _RANK).alias("v"),
-        F.min_by(F.when(F.col("action") == "insert", F.col("source_file")), F.when(F.col("action") == "insert", F.col(_RANK))).alias("__inserted_by"),
-        F.max_by(F.when(applied, F.col("source_file")), F.when(applied, F.col(_RANK))).alias("__changed_by"),
-    )
-    out = per_app.select(
-        *[F.col(f"v.{c}").alias(c) for c in BUSINESS_COLUMNS], "__inserted_by", "__changed_by"
-    )
-    if state is None:
-        return out.select(
-            *BUSINESS_COLUMNS,
-            F.col("__inserted_by").alias("first_source_file"),
-            F.col("__changed_by").alias("last_source_file"),
-        )
-    before = state.select(
-        "application_id",
-        F.col("first_source_file").alias("__first_before"),
-        F.col("last_source_file").alias("__last_before"),
-    )
-    return out.join(before, "application_id", "left").select(
-        *BUSINESS_COLUMNS,
-        F.coalesce("__first_before", "__inserted_by").alias("first_source_file"),
-        F.coalesce("__changed_by", "__last_before").alias("last_source_file"),
-    )
+    return classified.where("is_last").select(*STATE_COLUMNS)
 
 
-def batch_reconciliation(validated: DataFrame, actions: DataFrame) -> DataFrame:
+def batch_reconciliation(lines: DataFrame, actions: DataFrame) -> DataFrame:
     """Per file: raw, valid and rejected lines and the insert/update/unchanged split."""
-    lines = validated.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(F.size(ERRORS) == 0).alias("__valid"),
-        F.count_if(F.size(ERRORS) > 0).alias("rejected_rows"),
+    valid = F.col("layer") == STAGED
+    lines = lines.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("raw_rows"), F.count_if(valid).alias("__valid"), F.count_if(~valid).alias("rejected_rows"),
     )
     split = actions.groupBy("source_file").agg(
         F.count_if(F.col("action") == "insert").alias("inserted_rows"),
@@ -223,13 +215,10 @@ def customer_dimension_of(state: DataFrame) -> DataFrame:
     return state.select("customer_key", "customer_id", *CUSTOMER_ATTRIBUTES)
 
 
-def rejected_raw(validated: DataFrame) -> DataFrame:
+def rejected_raw(lines: DataFrame) -> DataFrame:
     """Quarantined lines of a per-file load, with reasons and the original line."""
-    return validated.where(F.size(ERRORS) > 0).select(
-        "source_file",
-        F.col(f"{RAW_STRUCT}.application_id").alias("raw_application_id"),
-        raw_record().alias("raw_record"),
-        F.array_join(ERRORS, "; ").alias("rejection_reason"),
+    return lines.where(F.col("layer") == REJECTED).select(
+        "source_file", F.get_json_object("raw_record", "$.application_id").alias("raw_application_id"), "raw_record", "rejection_reason"
     )
 
 
@@ -260,3 +249,8 @@ def close_runs(opened: DataFrame, reconciliation: DataFrame) -> DataFrame:
         "load_type", "created_by", "started_at", F.current_timestamp().alias("completed_at"),
         *[F.col(c).cast("bigint").alias(c) for c in _COUNTS],
     )
+
+
+def fail_runs(opened: DataFrame, message: str) -> DataFrame:
+    """A failed audit row for each opened run."""
+    return opened.withColumns({"status": F.lit("failed"), "error_message": F.lit(message), "completed_at": F.current_timestamp()})

@@ -62,9 +62,27 @@ def lookup_snapshot_key(
     return df.join(right, cond, "inner").drop(*[f"__dim_{a}" for a in attrs])
 
 
+def dimension_keys(rows: DataFrame, dims: Dimensions, hot_customers: list | None = None, with_attributes: bool = False) -> DataFrame:
+    """application_id with the keys of its customer, credit profile and digital profile,
+    and ``with_attributes`` the customer's latest attributes, named customer_*.
+
+    ``rows`` have one row per application_id.  Each join carries the id and the
+    columns it compares, so no wide row is shuffled.  An application without a
+    dimension row is missing here.
+    """
+    attributes = [F.col(a).alias(f"customer_{a}") for a in CUSTOMER_ATTRIBUTES if with_attributes]
+    customers = dims.customer.select("customer_id", "customer_key", *attributes)
+    keys = join_unique_dimension(rows.select("application_id", "customer_id"), customers, "customer_id", hot=hot_customers).drop("customer_id")
+    for dim, attributes, key in (
+        (dims.credit_profile, CREDIT_PROFILE_ATTRIBUTES, "credit_profile_key"), (dims.digital_risk, DIGITAL_PROFILE_ATTRIBUTES, "digital_risk_key")
+    ):
+        found = lookup_snapshot_key(rows.select("application_id", *attributes), dim, attributes, key)
+        keys = keys.join(found.select("application_id", key), "application_id")
+    return keys
+
+
 def resolve_keys(staging: DataFrame, dims: Dimensions, hot_customers: list | None = None) -> DataFrame:
-    """Staged applications with their six dimension keys and the customer's
-    latest attributes, resolved in one chain of joins.
+    """Staged applications with their six dimension keys and the customer's latest attributes.
 
     The profile snapshots hold the application's own values and the state and
     channel dimensions are code maps, so the joined row already carries every
@@ -72,22 +90,13 @@ def resolve_keys(staging: DataFrame, dims: Dimensions, hot_customers: list | Non
     projections of this frame.  A row matching no dimension row is dropped by
     the inner joins; the trusted reconciliation detects the loss.
 
-    Applications are numbered before the joins: numbering reads its input twice,
-    and staging is cheaper to read again than the joined rows.
+    Keys are found and applications numbered by narrow rows, so the wide row is
+    shuffled only once.
     """
-    staging = hash_keys(staging, ["application_id"], "application_key")
-    customers = dims.customer.select(
-        "customer_id", "customer_key", *[F.col(a).alias(f"customer_{a}") for a in CUSTOMER_ATTRIBUTES]
-    )
+    numbered = hash_keys(staging.select("application_id"), ["application_id"], "application_key")
+    keys = dimension_keys(staging, dims, hot_customers, with_attributes=True).join(numbered, "application_id")
     located = staging.join(F.broadcast(dims.location), "uf").join(F.broadcast(dims.channel), "channel")
-    joined = join_unique_dimension(located, customers, "customer_id", hot=hot_customers)
-    joined = lookup_snapshot_key(
-        joined, dims.credit_profile, CREDIT_PROFILE_ATTRIBUTES, "credit_profile_key"
-    )
-    joined = lookup_snapshot_key(
-        joined, dims.digital_risk, DIGITAL_PROFILE_ATTRIBUTES, "digital_risk_key"
-    )
-    return joined.withColumn("date_key", date_key("application_date"))
+    return located.join(keys, "application_id").withColumn("date_key", date_key("application_date"))
 
 
 def build_fact(staging: DataFrame, dims: Dimensions) -> DataFrame:

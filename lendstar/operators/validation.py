@@ -1,9 +1,9 @@
 """Standardise, type and validate raw applications; split them into staging and
 quarantine.
 
-The whole layer is one narrow projection plus a single aggregation to find
-repeated ids, so each raw row is parsed once and judged by all rules in the
-same pass.  The original 44 raw fields ride along in a struct, ``_raw``, that
+The whole layer is one narrow projection after an aggregation of the ids alone,
+which finds the repeated ones, so each raw row is parsed once and judged by all
+rules in the same pass.  The original 44 raw fields ride along in a struct, ``_raw``, that
 only the quarantine branch reads; Catalyst prunes it from the staging branch.
 """
 
@@ -46,10 +46,12 @@ from lendstar.schema import (
     UPPER_CATEGORIES,
     stored_type,
 )
+from lendstar.sources.tables import materialize
 
 RAW_STRUCT = "_raw"
 ERRORS = "validation_errors"
 _DUPLICATE = "_duplicate_key"
+_CLEAN_ID = "_clean_id"
 
 
 # ---------------------------------------------------------------- cleaning
@@ -81,36 +83,39 @@ def typed_applications(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- repeated keys
 
 
-def flag_duplicate_keys(
-    df: DataFrame, key: str, scope: Sequence[str] = (), flag: str = _DUPLICATE
-) -> DataFrame:
+# A list of repeated keys of up to this many bytes is sent to every task.
+MOST_BROADCAST_BYTES = 64_000_000
+
+
+def repeated_keys(df: DataFrame, key: str, scope: Sequence[str] = ()) -> DataFrame:
+    """The non-NULL values of ``key`` that occur more than once within ``scope``.
+
+    Reads only those columns.  The result is stored, as its size decides how it is joined.
+    """
+    keys = [*scope, key]
+    counts = df.where(F.col(key).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("__occurrences"))
+    return materialize(counts.where(F.col("__occurrences") > 1).select(*keys), "repeated-keys")
+
+
+def flag_duplicate_keys(df: DataFrame, key: str, scope: Sequence[str] = (), flag: str = _DUPLICATE) -> DataFrame:
     """Flag rows whose non-NULL ``key`` occurs more than once within ``scope``.
 
-    Repeated keys are found by an aggregation (partial counts happen map-side)
-    and joined back; at run time AQE broadcasts the repeated-key list when it is
-    small.  Rows with a NULL key cannot repeat, so they join on a salted value
-    that matches nothing instead of piling into one shuffle partition.
+    Only the key columns are shuffled to find the repeated keys.  Their list is
+    measured: up to ``MOST_BROADCAST_BYTES`` it is sent to the rows, which then stay
+    where they are; beyond that both sides are shuffled.  Rows with a NULL key
+    join on a salted value that matches nothing instead of piling into one task.
     """
     keys = [*scope, key]
-    repeated = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("__occurrences"))
-        .where(F.col("__occurrences") > 1)
-        .select(*[F.col(k).alias(f"__dup_{k}") for k in keys], F.lit(True).alias(flag))
-    )
-    salted = df.withColumn(
-        "__join_key",
-        F.coalesce(
-            F.col(key),
-            F.concat(F.lit("\u0000\u0000null-"), (F.rand(29) * 1024).cast("int").cast("string")),
-        ),
-    )
-    cond = [F.col("__join_key") == F.col(f"__dup_{key}")] + [
-        F.col(k).eqNullSafe(F.col(f"__dup_{k}")) for k in scope
-    ]
+    repeated = repeated_keys(df, key, scope)
+    size = repeated.agg(F.sum(sum((F.coalesce(F.octet_length(F.col(k).cast("string")), F.lit(0)) + 16 for k in keys), F.lit(0)))).first()[0] or 0
+    named = repeated.select(*[F.col(k).alias(f"__dup_{k}") for k in keys], F.lit(True).alias(flag))
+    if size <= MOST_BROADCAST_BYTES:
+        named = F.broadcast(named)
+    salt = F.concat(F.lit("\u0000\u0000null-"), (F.rand(29) * 1024).cast("int").cast("string"))
+    cond = [F.col("__join_key") == F.col(f"__dup_{key}")] + [F.col(k).eqNullSafe(F.col(f"__dup_{k}")) for k in scope]
     return (
-        salted.join(repeated, cond, "left")
+        df.withColumn("__join_key", F.coalesce(F.col(key), salt))
+        .join(named, cond, "left")
         .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
         .drop("__join_key", *[f"__dup_{k}" for k in keys])
     )
@@ -251,9 +256,10 @@ def evaluate_rules(
     (a per-file load uses ``source_file``); ``outcomes_optional`` lets blank
     default and fraud outcomes pass as unknown.
     """
-    carried = raw.select(F.struct(*RAW_COLUMNS).alias(RAW_STRUCT), *RAW_COLUMNS)
-    typed = cast_columns(standardize_text(carried))
-    flagged = flag_duplicate_keys(typed, "application_id", duplicate_scope)
+    keyed = raw.select(*RAW_COLUMNS, clean_id("application_id").alias(_CLEAN_ID))
+    marked = flag_duplicate_keys(keyed, _CLEAN_ID, duplicate_scope).drop(_CLEAN_ID)
+    carried = marked.select(F.struct(*RAW_COLUMNS).alias(RAW_STRUCT), *RAW_COLUMNS, _DUPLICATE)
+    flagged = cast_columns(standardize_text(carried))
     failures = [F.when(cond, F.lit(code)) for code, cond in rule_catalogue(outcomes_optional)]
     return flagged.withColumn(ERRORS, F.array_compact(F.array(*failures))).drop(_DUPLICATE)
 
@@ -327,3 +333,42 @@ def quarantine(validated: DataFrame, rejected_at) -> DataFrame:
         "raw_ingested_at",
         "rejected_at",
     )
+
+
+STAGED, REJECTED = "staging", "rejected"
+
+
+def split_lines(validated: DataFrame, at) -> DataFrame:
+    """Every line as it will be stored: in ``layer`` staging with its typed fields, or
+    in layer rejected with its reasons and the untouched line.
+
+    Written once and partitioned by ``layer``, it gives both tables from one pass
+    over the feed; :func:`staged_lines` and :func:`rejected_lines` read them.
+    """
+    valid = F.size(ERRORS) == 0
+    kept_as_is = ("application_id", "customer_id")
+    return validated.select(
+        F.when(valid, F.lit(STAGED)).otherwise(F.lit(REJECTED)).alias("layer"),
+        row_ids().alias("line_id"),
+        *[F.col(c) if c in kept_as_is else F.when(valid, F.col(c).cast(stored_type(c))).alias(c) for c in BUSINESS_COLUMNS],
+        F.when(~valid, raw_record()).alias("raw_record"),
+        F.when(~valid, F.array_join(ERRORS, "; ")).alias("rejection_reason"),
+        "source_file",
+        F.col("ingested_at").alias("raw_ingested_at"),
+        F.lit(at).cast("timestamp_ntz").alias("stored_at"),
+    )
+
+
+def staged_lines(lines: DataFrame) -> DataFrame:
+    """The staging rows of a stored :func:`split_lines` table, as by :func:`accept_valid`."""
+    return lines.where(F.col("layer") == STAGED).select(
+        F.col("line_id").alias("staging_record_id"), *BUSINESS_COLUMNS, "source_file", "raw_ingested_at", F.col("stored_at").alias("staging_loaded_at")
+    )
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The quarantine of a stored :func:`split_lines` table, as by :func:`quarantine`."""
+    return lines.where(F.col("layer") == REJECTED).select(
+        F.col("line_id").alias("rejection_id"), "application_id", "customer_id", "raw_record", "rejection_reason", "source_file", "raw_ingested_at",
+        F.col("stored_at").alias("rejected_at"),
+    )

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendstar.operators import checks, star
+from lendstar.operators import checks, star, validation
 from lendstar.operators.audit import AuditLog
 from lendstar.plans.warehouse import RunContext, Warehouse, _utc_now
 from lendstar.sources.feed import read_applications
@@ -57,20 +57,20 @@ def load_raw(spark: SparkSession, feed: DataFrame, root: str, strict: bool = Fal
 
 
 def write_staging(wh: Warehouse, root: str, counts: dict | None = None) -> tuple[DataFrame, DataFrame]:
-    """Replace staging and the quarantine and return both as stored.
+    """Replace staging and the quarantine, written in one pass over the feed, and return both as stored.
 
     Every raw row must be in one of them, or the run fails.  ``counts`` gets
     valid_rows and rejected_rows.
     """
     spark = wh.raw.sparkSession
-    replace_table(wh.staging, os.path.join(root, "staging"))
-    replace_table(wh.rejected, os.path.join(root, "rejected"))
-    staging, rejected = (read_table(spark, os.path.join(root, x)) for x in ("staging", "rejected"))
+    replace_table(validation.split_lines(wh.validated, wh.run.started_at), os.path.join(root, "lines"), ["layer"])
+    lines = read_table(spark, os.path.join(root, "lines"))
+    staging, rejected = validation.staged_lines(lines), validation.rejected_lines(lines)
     raw_rows, valid_rows, rejected_rows = wh.raw.count(), staging.count(), rejected.count()
     if counts is not None:
         counts |= {"valid_rows": valid_rows, "rejected_rows": rejected_rows}
     if raw_rows != valid_rows + rejected_rows:
-        raise GateFailure(f"Falha de reconciliação: raw={raw_rows}, valid={valid_rows}, rejected={rejected_rows}")
+        raise GateFailure(f"{raw_rows} raw rows became {valid_rows} staged and {rejected_rows} rejected ones")
     return staging, rejected
 
 
@@ -139,7 +139,7 @@ def full_refresh(
         gates["trusted"] = stored.trusted_gate()
         if counts["valid_rows"] != counts["fact_rows"]:
             raise GateFailure(
-                f"Falha na carga da fato: staging={counts['valid_rows']}, fact={counts['fact_rows']}"
+                f"{counts['valid_rows']} staged rows became {counts['fact_rows']} rows of the fact"
             )
         stored.publish_marts()
         gates["analytics"] = stored.analytics_gate()

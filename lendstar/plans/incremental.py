@@ -10,19 +10,26 @@ below expose them as jobs over a folder of input tables.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from lendstar.functions.measures import aggregate_measures
 from lendstar.operators import incremental as inc
 from lendstar.operators import marts, outcomes
+from lendstar.operators.star import FACT_COLUMNS
+from lendstar.operators.validation import split_lines
+from lendstar.plans.star_load import load_files
 from lendstar.session import work_dir
 from lendstar.sources.feed import read_applications, read_outcome_reports, spread
 from lendstar.sources.tables import append_table, materialize, read_table, replace_table
 
 
+def _utc_now() -> datetime:
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 class IncrementalLoad:
     """All files of a feed applied in arrival order, computed set-wise."""
 
@@ -31,9 +38,14 @@ class IncrementalLoad:
         self.checkpoint = checkpoint
 
     @cached_property
-    def validated(self) -> DataFrame:
-        validated = inc.validate_files(spread(self.raw))
-        return materialize(validated, "validated-per-file") if self.checkpoint else validated
+    def lines(self) -> DataFrame:
+        """Every line validated within its file, parsed and written once."""
+        lines = split_lines(inc.validate_files(spread(self.raw)), _utc_now())
+        return materialize(lines, "lines-per-file", ["layer"]) if self.checkpoint else lines
+
+    @cached_property
+    def rejected(self) -> DataFrame:
+        return inc.rejected_raw(self.lines)
 
     @cached_property
     def files(self) -> DataFrame:
@@ -41,11 +53,13 @@ class IncrementalLoad:
 
     @cached_property
     def valid(self) -> DataFrame:
-        return inc.valid_rows(self.validated, self.files)
+        return inc.valid_rows(self.lines, self.files)
 
     @cached_property
     def classified(self) -> DataFrame:
-        return inc.classify_changes(self.valid)
+        """Stored, as the state, the actions and the reconciliation all read it."""
+        classified = inc.classify_changes(self.valid)
+        return materialize(classified, "classified") if self.checkpoint else classified
 
     @cached_property
     def actions(self) -> DataFrame:
@@ -53,7 +67,7 @@ class IncrementalLoad:
 
     @cached_property
     def state(self) -> DataFrame:
-        return inc.current_state(self.classified).select(*inc.STATE_COLUMNS)
+        return inc.current_state(self.classified)
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -61,37 +75,18 @@ class IncrementalLoad:
 
     @cached_property
     def reconciliation(self) -> DataFrame:
-        return inc.batch_reconciliation(self.validated, self.actions)
+        return inc.batch_reconciliation(self.lines, self.actions)
 
 
 def incremental_load(spark: SparkSession, tables_dir: str) -> IncrementalLoad:
     return IncrementalLoad(read_applications(spark, tables_dir))
 
 
-def write_load(load: IncrementalLoad, root: str) -> DataFrame:
-    """Store what a load of feed files leaves behind and return the stored fact.
-
-    Under ``root``: raw_history, quarantine, customers, fact, reconciliation and the
-    audit log's rows, a running one per file before the load and a closing one after.
-    """
-    spark = load.raw.sparkSession
-    audit = os.path.join(root, "audit")
-    append_table(inc.open_runs(load.raw), audit)
-    opened = read_table(spark, audit).where("status = 'running'")
-    append_table(inc.append_to_history(None, load.raw), os.path.join(root, "raw_history"))
-    layers = {
-        "quarantine": inc.rejected_raw(load.validated), "customers": load.customers, "fact": load.state, "reconciliation": load.reconciliation,
-    }
-    for name, layer in layers.items():
-        replace_table(layer, os.path.join(root, name))
-    append_table(materialize(inc.close_runs(opened, read_table(spark, os.path.join(root, "reconciliation"))), "closing-runs"), audit)
-    return read_table(spark, os.path.join(root, "fact"))
-
-
 def incremental_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current applications after loading every feed file in arrival order, as
-    stored together with the load's other tables (see :func:`write_load`)."""
-    return write_load(incremental_load(spark, tables_dir), work_dir(spark, "incremental-load"))
+    stored together with the load's other tables (see :func:`~lendstar.plans.star_load.load_files`)."""
+    log = load_files(read_applications(spark, tables_dir), work_dir(spark, "incremental-load"))
+    return log.latest("applications", "application_id").select(*inc.STATE_COLUMNS)
 
 
 def application_change_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,3 +149,9 @@ def current_daily_kpis(current: DataFrame) -> DataFrame:
     return aggregate_measures(current, ["application_date"], marts.DAILY_MEASURES)
 
 
+
+
+def incremental_star_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact after merging every feed file into the star, with keys that later files keep."""
+    log = load_files(read_applications(spark, tables_dir), work_dir(spark, "star-merge"))
+    return log.latest("fact", "application_id").select(*FACT_COLUMNS)

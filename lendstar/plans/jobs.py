@@ -59,10 +59,11 @@ def batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         run.created_by,
     )
     wh = Warehouse(read_applications(spark, tables_dir), run)
+    rejected = wh.rejected  # before staging, so that one pass over the feed writes both
     counts = checks.cross_all(
         checks.row_count(wh.raw, "raw_rows"),
         checks.row_count(wh.staging, "valid_rows"),
-        checks.row_count(wh.rejected, "rejected_rows"),
+        checks.row_count(rejected, "rejected_rows"),
         checks.row_count(wh.fact, "fact_rows"),
     )
     counts = spark.createDataFrame(counts.collect(), counts.schema)

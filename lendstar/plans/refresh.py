@@ -77,7 +77,7 @@ def staging_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staging_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.staging_sample(full_refresh(spark, tables_dir).staging)
+    return checks.staging_sample(full_refresh(spark, tables_dir).staging_plan)
 
 
 # ---------------------------------------------------------------- star

@@ -63,7 +63,7 @@ class _LazyDimensions:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return dimensions.calendar_dimension(self._wh.staging)
+        return dimensions.calendar_dimension(self._wh._staging_once())
 
     @cached_property
     def customer(self) -> DataFrame:
@@ -78,11 +78,11 @@ class _LazyDimensions:
 
     @cached_property
     def location(self) -> DataFrame:
-        return dimensions.location_dimension(self._wh.staging)
+        return dimensions.location_dimension(self._wh._staging_once())
 
     @cached_property
     def channel(self) -> DataFrame:
-        return dimensions.channel_dimension(self._wh.staging)
+        return dimensions.channel_dimension(self._wh._staging_once())
 
     @cached_property
     def credit_profile(self) -> DataFrame:
@@ -112,6 +112,7 @@ class Warehouse:
     _LAYERS = (
         "typed",
         "validated",
+        "lines",
         "staging",
         "rejected",
         "hot_customers",
@@ -165,8 +166,15 @@ class Warehouse:
         Only the typed columns are written: the raw-line struct that the
         quarantine needs is pruned from this plan.
         """
+        if "lines" in self.__dict__:
+            return validation.staged_lines(self.lines)
         return materialize(self.staging_plan, "staging") if self.checkpoint else self.staging_plan
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Staging and the quarantine as one stored table, for consumers of both."""
+        return materialize(validation.split_lines(self.validated, self.run.started_at), "lines", ["layer"])
+
     def _shared(self) -> None:
         """Before building a plan with many branches, write staging once."""
         self.staging
@@ -178,6 +186,8 @@ class Warehouse:
 
     @cached_property
     def rejected(self) -> DataFrame:
+        if self.checkpoint:
+            return validation.rejected_lines(self.lines)
         return validation.quarantine(self.validated, self.run.started_at)
 
     # ------------------------------------------------------------ star
@@ -290,11 +300,11 @@ class Warehouse:
         ).unionByName(checks.violation_counts(self.fact, "fact", checks.fact_violation_conditions()))
 
     def staging_reconciliation(self) -> DataFrame:
-        self._shared()
+        self.rejected
         return checks.staging_reconciliation(self.raw, self.staging, self.rejected)
 
     def staging_gate(self) -> DataFrame:
-        self._shared()
+        self.rejected
         return checks.staging_gate(self.raw, self.staging, self.rejected)
 
     def trusted_reconciliation(self) -> DataFrame:

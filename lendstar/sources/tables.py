@@ -42,7 +42,7 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
     return kept.unionByName(updates.select(*target.columns))
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` once as a Parquet table in a new folder under the session's
     checkpoint root and read it back.
 
@@ -53,5 +53,5 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
     spark = df.sparkSession
     path = work_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    replace_table(df, path, partition_by)
     return spark.read.parquet(path)

@@ -63,7 +63,7 @@ def run_application_stream(
 
     lines = stream_batches(spark, os.path.join(feed_dir, name), RAW_SCHEMA, root, "applications", apply, max_files_per_trigger)
     load = IncrementalLoad(lines.select(*RAW_COLUMNS))
-    inc.rejected_raw(load.validated).write.mode("overwrite").parquet(os.path.join(root, "quarantine"))
+    load.rejected.write.mode("overwrite").parquet(os.path.join(root, "quarantine"))
     store_batch(root, "audit_open", inc.open_runs(lines.limit(0)), -1)
     opened = spark.read.parquet(os.path.join(root, "audit_open"))
     inc.close_runs(opened, load.reconciliation).write.mode("overwrite").parquet(os.path.join(root, "audit_closed"))

@@ -24,7 +24,7 @@ def test_refresh_closes_completed_and_rerun_replaces(spark, small_dir):
     assert [second[c] for c in ("raw_rows", "valid_rows", "rejected_rows", "fact_rows")] == [
         first[c] for c in ("raw_rows", "valid_rows", "rejected_rows", "fact_rows")
     ]
-    assert spark.read.parquet(os.path.join(root, "staging")).count() == first["valid_rows"]
+    assert spark.read.parquet(os.path.join(root, "lines", "layer=staging")).count() == first["valid_rows"]
     log = AuditLog(spark, os.path.join(root, "audit_log")).read()
     assert log.count() == 4
     assert spark.catalog.tableExists("vw_credit_risk_analysis")
@@ -36,7 +36,7 @@ def test_strict_raw_gate_fails_the_run(spark, small_dir):
     closing = bootstrap.full_refresh(spark, feed, root, strict_raw=True).closing_row.first()
     assert closing["status"] == "failed"
     assert closing["error_message"].startswith("A RAW possui application_id duplicado")
-    assert not os.path.exists(os.path.join(root, "staging"))
+    assert not os.path.exists(os.path.join(root, "lines"))
 
 
 def test_second_open_run_is_refused(spark):

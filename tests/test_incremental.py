@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from lendstar.operators import incremental as inc
-from lendstar.plans.incremental import IncrementalLoad, late_outcome_merge, write_load, write_outcomes
+from lendstar.plans.incremental import IncrementalLoad, late_outcome_merge, write_outcomes
 from lendstar.schema import BUSINESS_COLUMNS
 from lendstar.sources.feed import read_applications, read_outcome_reports
 from lendstar.sources.tables import materialize
@@ -61,35 +61,23 @@ def test_set_wise_load_equals_file_by_file(spark, small_dir):
     assert sum(r["inserted_rows"] for r in recon) == len(state)
 
 
-def test_load_and_outcome_merge_store_their_tables(spark, small_dir):
-    raw = read_applications(spark, small_dir)
-    load, root = IncrementalLoad(raw), tempfile.mkdtemp(prefix="lendstar-load-")
-    fact = write_load(load, root)
-    stored = lambda name: spark.read.parquet(os.path.join(root, name))
-    assert stored("raw_history").count() == raw.count()
-    assert stored("quarantine").count() + load.valid.count() == raw.count()
-    assert stored("customers").count() == load.valid.select("customer_id").distinct().count()
-    files = raw.where("source_file IS NOT NULL").select("source_file").distinct().count()
-    assert {(x["status"], x["count"]) for x in stored("audit").groupBy("status").count().collect()} == {("running", files), ("completed", files)}
+def test_outcome_merge_stores_its_tables(spark, small_dir):
+    fact, root = IncrementalLoad(read_applications(spark, small_dir)).state, tempfile.mkdtemp(prefix="lendstar-outcomes-")
     reports = read_outcome_reports(spark, small_dir)
-    merged = write_outcomes(fact, reports, os.path.join(root, "merged"))
+    merged = write_outcomes(fact, reports, root)
     assert merged.count() == fact.count()
-    aside = stored("merged/reports_set_aside")
+    aside = spark.read.parquet(os.path.join(root, "reports_set_aside"))
     assert 0 < aside.count() < reports.count() and aside.where("reason IS NULL").count() == 0
 
 
 def test_batches_on_top_of_state_equal_one_load(spark, small_dir):
-    raw = read_applications(spark, small_dir)
-    load = IncrementalLoad(raw)
-    files = load.files.collect()
-    half = sorted(files, key=lambda r: r["file_rank"])[len(files) // 2]["file_rank"]
-    valid = load.valid
-    first = inc.current_state(inc.classify_changes(valid.where(F.col("file_rank") <= half)))
-    second = inc.current_state(
-        inc.classify_changes(valid.where(F.col("file_rank") > half), first), first
-    )
+    load = IncrementalLoad(read_applications(spark, small_dir))
+    files = sorted(x["file_rank"] for x in load.files.collect())
+    half = files[len(files) // 2]
+    first = inc.current_state(inc.classify_changes(load.valid.where(F.col("file_rank") <= half)))
+    second = inc.classify_changes(load.valid.where(F.col("file_rank") > half), materialize(first, "first-half"))
     expected = sorted(tuple(r) for r in load.state.collect())
-    assert sorted(tuple(r) for r in second.select(*inc.STATE_COLUMNS).collect()) == expected
+    assert sorted(tuple(r) for r in inc.current_state(second).collect()) == expected
 
 
 def test_stream_restarts_to_the_batch_result(spark, small_dir):
