@@ -140,9 +140,9 @@ class Warehouse:
             self.__dict__.pop(name, None)
         self.__dict__.update(layers)
         if "fact" in layers:
-            self.__dict__["application_360"] = marts.application_360(
-                star.star_join(self.fact, self.dims)
-            )
+            view = marts.application_360(star.star_join(self.fact, self.dims))
+            # Stored, as every mart and check of the run reads it.
+            self.__dict__["application_360"] = materialize(view, "application-360") if self.checkpoint else view
         return self
 
     # ------------------------------------------------------------ staging
@@ -253,7 +253,10 @@ class Warehouse:
 
     @cached_property
     def model_training_dataset(self) -> DataFrame:
-        return marts.model_training_dataset(self.latest_view)
+        """Built on the application view where that exists, so that a fault in the fact
+        shows here too; alone, from the same rows by a single join."""
+        built = {"application_360", "resolved", "fact"} & set(self.__dict__)
+        return marts.model_training_dataset(self.application_360 if built else self.latest_view)
 
     def segment_kpis(self, by: list[str]) -> DataFrame:
         """Segment measures; reads the customer dimension only when grouping by
@@ -316,7 +319,7 @@ class Warehouse:
         return checks.trusted_gate(self.staging, self.fact, self.orphan_key_counts)
 
     def grain_check(self) -> DataFrame:
-        self._shared()
+        self.application_360
         return checks.grain_check(self.fact, self.application_360, self.model_training_dataset)
 
     def layer_row_counts(self) -> DataFrame:
@@ -335,7 +338,7 @@ class Warehouse:
 
         Publish the marts before; those that are not count as missing views.
         """
-        self._shared()
+        self.application_360  # first, as the training view is built on it
         spark = self.raw.sparkSession
         missing_views = sum(1 for v in MART_VIEWS if not spark.catalog.tableExists(v))
         leakage = checks.leakage_column_count(self.model_training_dataset)

@@ -54,8 +54,9 @@ def test_damaged_star_is_reported(spark, small_dir, warehouse):
     orphans = damaged.orphan_key_counts.first()
     assert orphans["orphan_location"] == lost_rows
     assert orphans["orphan_customer"] == 0
-    dup = [r for r in damaged.duplicate_key_report().collect() if r["layer"] == "fact"]
-    assert len(dup) == 1 and dup[0]["occurrences"] == 2
+    doubled = fact.orderBy("application_id").first()
+    seen = {"fact"} if doubled["location_key"] == one_location else {"fact", "application_360", "model_training_dataset"}
+    assert {(r["layer"], r["occurrences"]) for r in damaged.duplicate_key_report().collect()} == {(x, 2) for x in seen}
     gate = {r["check_name"]: r for r in damaged.trusted_gate().collect()}
     assert gate["staging_minus_fact"]["observed"] == -1
     assert gate["orphan_location"]["passed"] is False
