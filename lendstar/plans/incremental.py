@@ -37,10 +37,15 @@ class IncrementalLoad:
         self.raw = raw
         self.checkpoint = checkpoint
 
+    @cached_property
+    def validated(self) -> DataFrame:
+        """Every line judged within its file, as a plan over the feed."""
+        return inc.validate_files(spread(self.raw))
+
     @cached_property
     def lines(self) -> DataFrame:
-        """Every line validated within its file, parsed and written once."""
-        lines = split_lines(inc.validate_files(spread(self.raw)), _utc_now())
+        """The judged lines, parsed and written once."""
+        lines = split_lines(self.validated, _utc_now())
         return materialize(lines, "lines-per-file", ["layer"]) if self.checkpoint else lines
 
     @cached_property
