@@ -8,14 +8,14 @@ pair is compared only if it passes several:
 1. Equal sets are one row from here on.
 2. A set with too many shingles that no other set has can't be linked.  A part of
    all shingles, chosen by hash, settles that for most texts.
-3. The sets left are put in blocks of bounded size.  Rare shingles first, sets
-   that share a leading shingle name the pairs of blocks to compare.
-4. Within a pair of blocks, sets must share leading shingles in two more orders
-   before their overlap is counted.
-
-Blocks are compared in two turns.  The first joins each block to one other for
-every shingle.  The second takes the pairs of blocks that still have sets in
-different groups, so a large group of near copies isn't compared pair by pair.
+3. The sets left are put in blocks of bounded size, similar ones together.  Only
+   blocks with sets that share one of their rarest shingles are compared.
+4. Between two sets, leading shingles must agree in two orders before the overlap
+   is counted.
+
+Blocks are compared in two turns: each with itself and the first one of its kind,
+then those that still have sets in different groups.  So a large group of near
+copies isn't compared pair by pair.
 """
 
 from __future__ import annotations
@@ -28,9 +28,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendstar.llm.components import smallest_members
 from lendstar.llm.texts import map_texts, slices
-from lendstar.operators.keys import ordered_keys
+from lendstar.operators.components import smallest_members
 from lendstar.sources.tables import materialize
 
 SHINGLE, LEAST = 3, 90
@@ -106,8 +105,8 @@ def with_possible_partner(rows: DataFrame, least: int) -> DataFrame:
 
 
 def ranked_sets(documents: DataFrame, chosen: DataFrame, size: int, least: int) -> DataFrame:
-    """digest, n_shingles and, rarest first, the shingles that other chosen sets have too,
-    each with its number of sets; without the sets that have too few of those."""
+    """digest, n_shingles and, rarest first, the shingles that other chosen sets have
+    too; without the sets that have too few of those."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -124,98 +123,121 @@ def ranked_sets(documents: DataFrame, chosen: DataFrame, size: int, least: int)
     sets = texts.select("digest", "n_shingles", "text").mapInArrow(run, "digest bigint, n_shingles bigint, shingles array<bigint>")
     single = materialize(sets.dropDuplicates(["digest"]), "shingle-sets").select("digest", "n_shingles", F.explode("shingles").alias("shingle"))
     shared = single.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
-    ranked = single.join(shared, "shingle").groupBy("digest", "n_shingles").agg(F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("shared"))
-    return ranked.where(F.size("shared") >= F.ceil(F.col("n_shingles") * least / 100))
+    ranked = single.join(shared, "shingle").groupBy("digest", "n_shingles").agg(F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("ranked"))
+    return ranked.select("digest", "n_shingles", F.col("ranked")["shingle"].alias("shared")).where(F.size("shared") >= F.ceil(F.col("n_shingles") * least / 100))
 
 
 def in_blocks(ranked: DataFrame) -> DataFrame:
-    """``ranked`` with a block number: sets of like size that start with the same
-    rare shingles lie together, and a block holds a bounded number of shingles."""
-    kind = F.floor(F.log2("n_shingles"))
-    placed = ordered_keys(ranked.withColumns({"kind": kind, "lead": F.col("shared")[0]["shingle"]}), ["kind", "lead", "digest"], "place")
-    fit = F.greatest(F.lit(1), F.least(F.lit(BLOCK_SETS), F.call_function("shiftright", F.lit(BLOCK_SHINGLES).cast("bigint"), F.col("kind").cast("int"))))
-    return placed.withColumn("block", F.col("kind") * F.lit(1 << 48) + F.call_function("div", "place", fit)).drop("kind", "lead", "place")
+    """``ranked`` with a block number, and that of the first block of the same key.
 
-
-def spanning_links(sets: list[np.ndarray], counts: list[np.ndarray], sizes: np.ndarray, sides: np.ndarray, least: int) -> list[tuple[int, int]]:
-    """Links (places of two sets) that join the sets into the same groups as all links would.
-
-    ``sets`` are their shared shingles, ``counts`` how many sets have each and
-    ``sizes`` the full sizes of the sets.  If ``sides`` has two values, only sets
-    of different sides are compared.
+    The smallest shingle of a set under some hash is likely that of a similar set
+    too.  Of three such keys a set takes the one that most sets have.  Blocks hold
+    sets of one key and of like size, and a bounded number of shingles.
+    """
+    least = [F.array_min(F.transform("shared", lambda x, i=i: F.xxhash64(x, F.lit(i)))) for i in range(3)]
+    keys = ranked.select("digest", F.explode(F.array(*least)).alias("key"))
+    held = keys.join(keys.groupBy("key").agg(F.count("*").alias("held")), "key")
+    best = held.groupBy("digest").agg(F.max(F.struct("held", "key")).alias("best")).select("digest", "best.*")
+    kind = F.floor(F.log2("n_shingles")).cast("int")
+    fit = F.greatest(F.lit(1), F.least(F.lit(BLOCK_SETS), F.floor(F.lit(BLOCK_SHINGLES) / F.pow(F.lit(2), kind))))
+    chunk = F.pmod(F.xxhash64("digest"), F.ceil(F.col("held") / fit))
+    block = lambda part: F.xxhash64("key", kind, part)
+    return ranked.join(best, "digest").select(*ranked.columns, block(F.lit(0).cast("bigint")).alias("first_block"), block(chunk).alias("block"))
+
+
+def groups_within(sets: list[np.ndarray], sizes: np.ndarray, sides: np.ndarray, least: int) -> np.ndarray:
+    """The group of each set: the place of one of the sets that links reach from it.
+
+    ``sets`` are their shared shingles, rarest first, and ``sizes`` the full sizes
+    of the sets.  If ``sides`` has two values, only sets of different sides are
+    compared.  The two orders put shingles that one set alone has first, then the
+    rarest, or those with the smallest hash.
     """
-    whole = sides.min() == sides.max()
-    owners = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    places = np.arange(len(sets))
+    owners = np.repeat(places, [len(x) for x in sets])
     shingles, local = np.unique(np.concatenate(sets), return_inverse=True)
     lone = sizes - np.bincount(owners, minlength=len(sets))
     first = spare(sizes, least) + 1 - lone  # shared shingles among the leading ones
+    starts = np.searchsorted(owners, places)
     orders = []
-    hashed, rarity = mixed(shingles.view(np.uint64), 1)[local], np.concatenate(counts)
-    for order in ((rarity, local), (np.log2(rarity).astype(int), hashed)):
-        by = np.lexsort((order[1], order[0], owners))
-        starts = np.searchsorted(owners, np.arange(len(sets)))
+    for by in (np.arange(len(owners)), np.lexsort((mixed(shingles.view(np.uint64), 1)[local], owners))):
         leads = by[np.arange(len(by)) - starts[owners] < first[owners]]
-        orders.append((local[leads], owners[leads]))
-    group, links, mark = np.arange(len(sets)), [], np.zeros(len(shingles), bool)
-    ends = np.searchsorted(owners, np.arange(len(sets) + 1))
-    for i in range(len(sets)):
-        likely = (group != group[i]) & (np.arange(len(sets)) > i) & (whole | (sides != sides[i])) & (100 * np.minimum(sizes, sizes[i]) >= least * np.maximum(sizes, sizes[i]))
-        for values, holders in orders:
-            if likely.any():
-                mark[values[holders == i]] = True
-                likely &= np.bincount(holders, mark[values], len(sets)) > 0
-                mark[values[holders == i]] = False
-        mark[local[ends[i] : ends[i + 1]]] = True
-        for j in np.flatnonzero(likely).tolist():
-            if group[j] != group[i]:
-                common = int(mark[local[ends[j] : ends[j + 1]]].sum())
-                if 100 * common >= least * (int(sizes[i] + sizes[j]) - common):
-                    links.append((i, j))
-                    group[group == group[j]] = group[i]
-        mark[local[ends[i] : ends[i + 1]]] = False
-    return links
-
-
-def compare_blocks(placed: DataFrame, pairs: DataFrame, least: int) -> DataFrame:
-    """Links (a, b) between the sets of each pair of blocks (low, high)."""
+        orders.append((local[leads], owners[leads], np.searchsorted(owners[leads], np.arange(len(sets) + 1))))
+    orders.append((local, owners, np.append(starts, len(owners))))
+    group, mark = places.copy(), np.zeros(len(shingles), bool)
+    one_side = sides.min() == sides.max()
+    for i in places[:-1]:
+        likely = (places > i) & (group != group[i]) & (one_side | (sides != sides[i]))
+        likely &= 100 * np.minimum(sizes, sizes[i]) >= least * np.maximum(sizes, sizes[i])
+        common = np.zeros(len(sets))
+        for values, holders, ends in orders:  # two filters, then the overlap itself
+            if not likely.any():
+                break
+            own = values[ends[i] : ends[i + 1]]
+            mark[own] = True
+            common = np.bincount(holders, mark[values], len(sets))
+            mark[own] = False
+            likely &= common > 0
+        linked = likely & (100 * common >= least * (sizes + sizes[i] - common))
+        group[np.isin(group, group[linked])] = group[i]
+    return group
+
+
+def compare_blocks(sets: DataFrame, least: int) -> DataFrame:
+    """Links (node, root) that join the sets of each pair of blocks (low, high) into groups.
+
+    ``sets`` has a row for each pair and set of it.  Sets of one block are compared
+    only if it is paired with itself.
+    """
 
     def run(table: pa.Table) -> pa.Table:
-        digests, sizes = (table.column(x).to_numpy() for x in ("digest", "n_shingles"))
+        digests, sizes, blocks = (table.column(x).to_numpy() for x in ("digest", "n_shingles", "block"))
         lists = table.column("shared").combine_chunks()
         ends, inner = lists.offsets.to_numpy(), lists.flatten()
-        sets, counts = (np.split(inner.field(x).to_numpy(), ends[1:-1] - ends[0]) for x in ("shingle", "sets"))
-        links = np.array(spanning_links(sets, counts, sizes, table.column("block").to_numpy(), least), np.int64).reshape(-1, 2)
-        return pa.table({"a": digests[links[:, 0]], "b": digests[links[:, 1]]})
+        group = groups_within(np.split(inner.to_numpy(), ends[1:-1] - ends[0]), sizes, blocks, least)
+        roots = digests.copy()
+        np.minimum.at(roots, group, digests)
+        moved = roots[group] != digests
+        return pa.table({"node": digests[moved], "root": roots[group][moved]})
 
-    sides = pairs.select("low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("block"))
-    return sides.join(placed, "block").groupBy("low", "high").applyInArrow(run, "a bigint, b bigint")
+    return sets.groupBy("low", "high").applyInArrow(run, "node bigint, root bigint")
 
 
 def group_sets(placed: DataFrame, least: int) -> DataFrame:
-    """digest and root of the sets that are linked to another one and aren't the root themselves."""
-    spares = (F.col("n_shingles") - F.ceil(F.col("n_shingles") * least / 100)).cast("int")
-    leads = F.slice("shared", 1, spares + 1 - (F.col("n_shingles").cast("int") - F.size("shared")))
-    leading = materialize(placed.select("digest", "block", F.explode(leads["shingle"]).alias("shingle")), "leading-shingles")
-
-    held = leading.groupBy("shingle").agg(F.min("block").alias("low"), F.count("*").alias("sets")).where("sets > 1")
-    near = leading.join(held, "shingle").select("low", F.col("block").alias("high"))
-    first = materialize(near.union(near.select("high", "high")).distinct(), "first-blocks")
-    links = materialize(compare_blocks(placed, first, least), "first-links")
+    """node and root: the sets that are linked to another one, and the first set of their group."""
+    blocks = placed.groupBy("block").agg(F.first("first_block").alias("low"), F.count("*").alias("sets"))
+    alone = blocks.where("sets > 1").select(F.col("block").alias("low"), F.col("block").alias("high"))
+    first = alone.union(blocks.where("low != block").select("low", "block"))
+    sides = first.select("low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("block"))
+    links = materialize(compare_blocks(sides.join(placed, "block"), least), "first-links")
     roots = smallest_members(links)
 
-    # What still lies in different groups, though it shares a leading shingle.
-    rooted = leading.join(roots, leading["digest"] == roots["node"], "left").select("shingle", "block", F.coalesce("root", "digest").alias("root"))
-    apart = rooted.groupBy("shingle").agg(F.min("root").alias("root"), F.max("root").alias("last")).where("root != last").select("shingle")
-    places = rooted.join(apart, "shingle").groupBy("shingle", "block").agg(F.min("root").alias("root"), F.max("root").alias("last"))
-    places = materialize(places, "blocks-apart")
-    low = places.select("shingle", F.col("block").alias("low"), F.col("root").alias("low_root"), F.col("last").alias("low_last"))
+    # Sets of two blocks that share a leading shingle though they still lie in different groups.
+    spares = (F.col("n_shingles") - F.ceil(F.col("n_shingles") * least / 100)).cast("int")
+    leads = F.slice("shared", 1, spares + 1 - (F.col("n_shingles").cast("int") - F.size("shared")))
+    leading = placed.select("digest", "n_shingles", "block", "first_block", F.explode(leads).alias("shingle"))
+    rooted = leading.join(roots, leading["digest"] == roots["node"], "left").withColumn("root", F.coalesce("root", "digest")).drop("node")
+    rooted = materialize(rooted, "leading-shingles")
+    places = rooted.groupBy("shingle", "block", "first_block").agg(
+        F.min("root").alias("root"), F.max("root").alias("last"), F.min("n_shingles").alias("small"), F.max("n_shingles").alias("large")
+    )
+    apart = places.groupBy("shingle").agg(F.min("root").alias("root"), F.max("last").alias("last"), F.count("*").alias("blocks")).where("root != last and blocks > 1")
+    places = places.join(apart.select("shingle"), "shingle")
+    sides = [places.select("shingle", *[F.col(x).alias(f"{side}_{x}") for x in places.columns[1:]]) for side in ("low", "high")]
     second = (
-        low.join(places.withColumnRenamed("block", "high"), "shingle")
-        .where("low < high and not (low_root = low_last and root = last and low_root = root)")
-        .select("low", "high").distinct()
-        .join(first, ["low", "high"], "left_anti")
+        sides[0].join(sides[1], "shingle")
+        .where("low_block < high_block and not (low_root = high_last and low_last = high_root)")
+        # These pairs have been compared already.
+        .where("not (low_first_block = high_first_block and low_first_block in (low_block, high_block))")
+        .where(f"100 * low_large >= {least} * high_small and 100 * high_large >= {least} * low_small")
     )
-    return smallest_members(links.union(compare_blocks(placed, second, least)))
+    other = lambda side, far: F.struct(*[F.col(x).alias(y) for x, y in ((f"{side}_block", "block"), (f"{far}_root", "far_root"), (f"{far}_last", "far_last"))])
+    both = second.select("shingle", F.col("low_block").alias("low"), F.col("high_block").alias("high"), F.inline(F.array(other("low", "high"), other("high", "low"))))
+    # A set is needed if a set of another group shares the shingle in the other block.
+    members = both.join(rooted.select("shingle", "block", "digest", "root"), ["shingle", "block"]).where("not (far_root = far_last and far_root = root)")
+    members = members.select("low", "high", "digest").distinct()
+    more = materialize(compare_blocks(members.join(placed, "digest"), least), "second-links")
+    return roots if more.isEmpty() else smallest_members(roots.union(more))
 
 
 def similar_sets(documents: DataFrame, size: int = SHINGLE, least: int = LEAST) -> DataFrame:
