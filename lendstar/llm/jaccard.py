@@ -212,31 +212,28 @@ def group_sets(placed: DataFrame, least: int) -> DataFrame:
     links = materialize(compare_blocks(sides.join(placed, "block"), least), "first-links")
     roots = smallest_members(links)
 
-    # Sets of two blocks that share a leading shingle though they still lie in different groups.
+    # Blocks whose sets share a leading shingle though they still lie in different groups.
     spares = (F.col("n_shingles") - F.ceil(F.col("n_shingles") * least / 100)).cast("int")
     leads = F.slice("shared", 1, spares + 1 - (F.col("n_shingles").cast("int") - F.size("shared")))
     leading = placed.select("digest", "n_shingles", "block", "first_block", F.explode(leads).alias("shingle"))
-    rooted = leading.join(roots, leading["digest"] == roots["node"], "left").withColumn("root", F.coalesce("root", "digest")).drop("node")
-    rooted = materialize(rooted, "leading-shingles")
+    rooted = leading.join(roots, leading["digest"] == roots["node"], "left").withColumn("root", F.coalesce("root", "digest"))
     places = rooted.groupBy("shingle", "block", "first_block").agg(
         F.min("root").alias("root"), F.max("root").alias("last"), F.min("n_shingles").alias("small"), F.max("n_shingles").alias("large")
     )
+    places = materialize(places, "leading-shingles")
     apart = places.groupBy("shingle").agg(F.min("root").alias("root"), F.max("last").alias("last"), F.count("*").alias("blocks")).where("root != last and blocks > 1")
     places = places.join(apart.select("shingle"), "shingle")
-    sides = [places.select("shingle", *[F.col(x).alias(f"{side}_{x}") for x in places.columns[1:]]) for side in ("low", "high")]
+    low, high = (places.select("shingle", *[F.col(x).alias(f"{side}_{x}") for x in places.columns[1:]]) for side in ("low", "high"))
     second = (
-        sides[0].join(sides[1], "shingle")
+        low.join(high, "shingle")
         .where("low_block < high_block and not (low_root = high_last and low_last = high_root)")
         # These pairs have been compared already.
         .where("not (low_first_block = high_first_block and low_first_block in (low_block, high_block))")
         .where(f"100 * low_large >= {least} * high_small and 100 * high_large >= {least} * low_small")
     )
-    other = lambda side, far: F.struct(*[F.col(x).alias(y) for x, y in ((f"{side}_block", "block"), (f"{far}_root", "far_root"), (f"{far}_last", "far_last"))])
-    both = second.select("shingle", F.col("low_block").alias("low"), F.col("high_block").alias("high"), F.inline(F.array(other("low", "high"), other("high", "low"))))
-    # A set is needed if a set of another group shares the shingle in the other block.
-    members = both.join(rooted.select("shingle", "block", "digest", "root"), ["shingle", "block"]).where("not (far_root = far_last and far_root = root)")
-    members = members.select("low", "high", "digest").distinct()
-    more = materialize(compare_blocks(members.join(placed, "digest"), least), "second-links")
+    pairs = second.select(F.col("low_block").alias("low"), F.col("high_block").alias("high")).distinct()
+    sides = pairs.select("low", "high", F.explode(F.array("low", "high")).alias("block"))
+    more = materialize(compare_blocks(sides.join(placed, "block"), least), "second-links")
     return roots if more.isEmpty() else smallest_members(roots.union(more))
 
 
