@@ -31,16 +31,17 @@ def join_unique_dimension(
     key: str,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     hot: list | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join of ``facts`` to ``dim`` (one row per ``key``), hot keys split off.
+    """Inner or left join of ``facts`` to ``dim`` (one row per ``key``), hot keys split off.
 
     ``hot``: the result of :func:`hot_keys`, for callers that have it already.
     """
     if hot is None:
         hot = hot_keys(facts, key, max_hot_keys)
     if not hot:
-        return facts.join(dim, key)
+        return facts.join(dim, key, how)
     is_hot = F.col(key).isin(hot)
-    hot_part = facts.where(is_hot).join(F.broadcast(dim.where(is_hot)), key)
-    cold_part = facts.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), key)
+    hot_part = facts.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
+    cold_part = facts.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), key, how)
     return hot_part.unionByName(cold_part)

@@ -97,16 +97,21 @@ def repeated_keys(df: DataFrame, key: str, scope: Sequence[str] = ()) -> DataFra
     return materialize(counts.where(F.col("__occurrences") > 1).select(*keys), "repeated-keys")
 
 
-def flag_duplicate_keys(df: DataFrame, key: str, scope: Sequence[str] = (), flag: str = _DUPLICATE) -> DataFrame:
+def flag_duplicate_keys(
+    df: DataFrame, key: str, scope: Sequence[str] = (), flag: str = _DUPLICATE, others: DataFrame | None = None
+) -> DataFrame:
     """Flag rows whose non-NULL ``key`` occurs more than once within ``scope``.
 
+    Rows of ``others``, which has the key columns, count too.
+
     Only the key columns are shuffled to find the repeated keys.  Their list is
     measured: up to ``MOST_BROADCAST_BYTES`` it is sent to the rows, which then stay
     where they are; beyond that both sides are shuffled.  Rows with a NULL key
     join on a salted value that matches nothing instead of piling into one task.
     """
     keys = [*scope, key]
-    repeated = repeated_keys(df, key, scope)
+    counted = df.select(*keys) if others is None else df.select(*keys).unionByName(others)
+    repeated = repeated_keys(counted, key, scope)
     size = repeated.agg(F.sum(sum((F.coalesce(F.octet_length(F.col(k).cast("string")), F.lit(0)) + 16 for k in keys), F.lit(0)))).first()[0] or 0
     named = repeated.select(*[F.col(k).alias(f"__dup_{k}") for k in keys], F.lit(True).alias(flag))
     if size <= MOST_BROADCAST_BYTES:
@@ -249,17 +254,22 @@ def evaluate_rules(
     raw: DataFrame,
     duplicate_scope: Sequence[str] = (),
     outcomes_optional: bool = False,
+    carried: Sequence[str] = (),
+    other_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Typed rows with ``validation_errors``: the failed codes in catalogue order.
 
     ``duplicate_scope`` limits the repeated-id rule to rows sharing those columns
     (a per-file load uses ``source_file``); ``outcomes_optional`` lets blank
-    default and fraud outcomes pass as unknown.
+    default and fraud outcomes pass as unknown.  ``carried`` columns stay as they
+    are.  ``other_ids`` has an application_id for each row stored before that the
+    repeated-id rule must look at too.
     """
-    keyed = raw.select(*RAW_COLUMNS, clean_id("application_id").alias(_CLEAN_ID))
-    marked = flag_duplicate_keys(keyed, _CLEAN_ID, duplicate_scope).drop(_CLEAN_ID)
-    carried = marked.select(F.struct(*RAW_COLUMNS).alias(RAW_STRUCT), *RAW_COLUMNS, _DUPLICATE)
-    flagged = cast_columns(standardize_text(carried))
+    keyed = raw.select(*RAW_COLUMNS, *carried, clean_id("application_id").alias(_CLEAN_ID))
+    others = None if other_ids is None else other_ids.select(F.col("application_id").alias(_CLEAN_ID))
+    marked = flag_duplicate_keys(keyed, _CLEAN_ID, duplicate_scope, others=others).drop(_CLEAN_ID)
+    whole = marked.select(F.struct(*RAW_COLUMNS).alias(RAW_STRUCT), *RAW_COLUMNS, *carried, _DUPLICATE)
+    flagged = cast_columns(standardize_text(whole))
     failures = [F.when(cond, F.lit(code)) for code, cond in rule_catalogue(outcomes_optional)]
     return flagged.withColumn(ERRORS, F.array_compact(F.array(*failures))).drop(_DUPLICATE)
 

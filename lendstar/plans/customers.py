@@ -7,11 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendstar.operators import decisions, history, models, risk_factors, rings
+from lendstar.operators import customer_versions, decisions, history, models, risk_factors, rings
 from lendstar.plans.incremental import incremental_load, merged_outcomes
 from lendstar.session import work_dir
 from lendstar.sources.feed import read_outcome_reports
-from lendstar.sources.tables import materialize
+from lendstar.sources.tables import materialize, read_table, replace_table
 
 
 def _with_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,3 +40,18 @@ def credit_decision_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     later = applications.where(F.col("application_date") >= F.lit(models.CUTOFF))
     decided = decisions.decide(later, os.path.join(root, "policy"), os.path.join(root, "decisions"))
     return decided.select("application_id", "default_probability", "fraud_probability", "decision")
+
+
+def write_customer_history(applications: DataFrame, root: str) -> DataFrame:
+    """Store under ``root`` the customers' dated versions and, per application, the version
+    valid on its date; return the stored versions."""
+    path = os.path.join(root, "customer_versions")
+    replace_table(customer_versions.customer_versions(applications), path)
+    versions = read_table(applications.sparkSession, path)
+    replace_table(customer_versions.link_versions(applications, versions), os.path.join(root, "application_versions"))
+    return versions
+
+
+def customer_dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer's past attributes with the dates they held."""
+    return write_customer_history(incremental_load(spark, tables_dir).state, work_dir(spark, "customer-history"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendstar.functions.measures import aggregate_measures
 from lendstar.operators import incremental as inc
 from lendstar.operators import marts, outcomes
+from lendstar.operators.revisions import REVISION_COLUMNS
 from lendstar.operators.star import FACT_COLUMNS
 from lendstar.operators.validation import split_lines
 from lendstar.plans.star_load import load_files
@@ -154,9 +155,13 @@ def current_daily_kpis(current: DataFrame) -> DataFrame:
     return aggregate_measures(current, ["application_date"], marts.DAILY_MEASURES)
 
 
-
-
 def incremental_star_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact after merging every feed file into the star, with keys that later files keep."""
     log = load_files(read_applications(spark, tables_dir), work_dir(spark, "star-merge"))
     return log.latest("fact", "application_id").select(*FACT_COLUMNS)
+
+
+def daily_kpi_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The days whose KPIs each file changed, with the values after the file and the changes."""
+    log = load_files(read_applications(spark, tables_dir), work_dir(spark, "kpi-revisions"))
+    return log.read("kpi_revisions").select(*REVISION_COLUMNS)

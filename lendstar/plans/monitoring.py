@@ -6,15 +6,20 @@ reported outcomes.  They are stored once per job, as several branches read them.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendstar.functions.measures import is_true, rate_pct
+from lendstar.operators import periods
 from lendstar.operators.dimensions import region_of
 from lendstar.operators.validation import ERRORS, rule_codes
 from lendstar.plans.incremental import incremental_load, merged_outcomes
+from lendstar.plans.refresh import full_refresh
+from lendstar.session import work_dir
 from lendstar.sources.feed import read_default_cases, read_outcome_reports
-from lendstar.sources.tables import materialize
+from lendstar.sources.tables import materialize, read_table, replace_table
 
 SETTLED_MONTHS = 3
 
@@ -150,3 +155,10 @@ def approval_cutoff_tradeoff(spark: SparkSession, tables_dir: str) -> DataFrame:
         rate_pct(F.col("observed_defaults"), F.col("observed_loans")).alias("default_rate_pct"),
         F.col("exposure_default_90d").cast("decimal(22,2)").alias("exposure_default_90d"),
     )
+
+
+def trailing_period_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KPIs of the 7, 30, 90 and 365 days up to each day, from one stored summary per day."""
+    path = os.path.join(work_dir(spark, "period-kpis"), "daily_summaries")
+    replace_table(periods.daily_summaries(full_refresh(spark, tables_dir).staging), path)
+    return periods.period_kpis(read_table(spark, path))

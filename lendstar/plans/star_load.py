@@ -19,6 +19,7 @@ from lendstar.operators import incremental as inc
 from lendstar.operators import star
 from lendstar.operators.dimensions import calendar_between, channel_group_of, region_of
 from lendstar.operators.keys import ordered_keys
+from lendstar.operators.revisions import kpi_revisions
 from lendstar.operators.validation import split_lines
 from lendstar.schema import COUNTRY, CREDIT_PROFILE_ATTRIBUTES, CUSTOMER_ATTRIBUTES, DIGITAL_PROFILE_ATTRIBUTES, RAW_COLUMNS
 from lendstar.sources.feed import spread
@@ -102,7 +103,7 @@ def load_files(raw: DataFrame, root: str) -> LoadLog:
 
     Tables (see :class:`~lendstar.sources.load_log.LoadLog`): raw_history, quarantine,
     dim_calendar, dim_customer, dim_location, dim_channel, dim_credit_profile,
-    dim_digital_risk, applications, fact and reconciliation.  Folder ``audit`` gets a
+    dim_digital_risk, applications, fact, kpi_revisions and reconciliation.  Folder ``audit`` gets a
     running row per new file and then a completed or failed one, also when the load
     stops with an error.  A file is known by its name: lines that come later under
     the name of a loaded file are left out.  Lines without a file name are
@@ -144,6 +145,7 @@ def _apply(log: LoadLog, load: str, fresh: DataFrame) -> DataFrame:
     if unbalanced := reconciliation.where(~F.col("balanced")).count():
         raise UnbalancedLoad(f"{unbalanced} files don't add up")
 
+    log.write("kpi_revisions", load, kpi_revisions(classified, log.read("kpi_revisions")))
     dims = merge_dimensions(log, load, classified.where(~F.col("is_state")))
     changed = merge_applications(log, load, classified, before)
     fact = merge_fact(log, load, changed, dims)
