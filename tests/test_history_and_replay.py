@@ -75,7 +75,7 @@ def replayed(spark):
         {"application_id": "blank", "channel": "\u00a0web\u200b\t", "uf": "\u3000SP"},
         {"application_id": "half", "application_date": "05/03/2024", "age": "7"},
         {"application_id": "fine\u200b", "age": "x"},
-        {"application_id": " twin", "application_date": "05/03/2024"},
+        {"application_id": "\u2003twin", "application_date": "05/03/2024"},
         {"application_id": "twin", "monthly_income": "1,5"},
         {"application_id": "same", "age": "40"}, {"application_id": "same", "age": "41"},
         {"application_id": None, "loan_purpose": 'quoted " text \\ \n'},
