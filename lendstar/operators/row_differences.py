@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendstar.sources.tables import materialize
+
 BUCKETS = 1 << 16
 
 
@@ -48,9 +50,10 @@ def row_differences(left: DataFrame, right: DataFrame, key: str, columns: Sequen
     as they are read three times.
     """
     left, right = (df.select(key, *[c for c in columns if c != key]) for df in (left, right))
-    doubtful = F.broadcast(_unequal(left, right, _bucket(key, buckets), "bucket", columns).select("bucket"))
+    # Both lists are stored, so that each pass has a plan of its own.
+    doubtful = F.broadcast(materialize(_unequal(left, right, _bucket(key, buckets), "bucket", columns).select("bucket"), "unequal-buckets"))
     near = [df.withColumn("bucket", _bucket(key, buckets)).join(doubtful, "bucket", "left_semi").drop("bucket") for df in (left, right)]
-    unequal = _unequal(*near, F.col(key), key, columns)
+    unequal = materialize(_unequal(*near, F.col(key), key, columns), "unequal-keys")
 
     single = unequal.where("left_rows = 1 and right_rows = 1").select(F.col(key).alias("__key"))
     ours, theirs = (
