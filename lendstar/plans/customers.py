@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendstar.operators import customer_versions, decisions, history, models, risk_factors, rings
+from lendstar.operators import backtest, customer_versions, decisions, fairness, history, models, risk_factors, rings
 from lendstar.plans.incremental import incremental_load, merged_outcomes
 from lendstar.session import work_dir
 from lendstar.sources.feed import read_outcome_reports
@@ -55,3 +55,15 @@ def write_customer_history(applications: DataFrame, root: str) -> DataFrame:
 def customer_dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every customer's past attributes with the dates they held."""
     return write_customer_history(incremental_load(spark, tables_dir).state, work_dir(spark, "customer-history"))
+
+
+def approval_fairness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approval rates by gender, age and marital status beside those of equal risk."""
+    state = materialize(incremental_load(spark, tables_dir).state, "current-state")
+    return fairness.approval_fairness(merged_outcomes(spark, tables_dir, state))
+
+
+def challenger_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A baseline and a challenger default model per quarter, each trained on what was settled before it."""
+    view = decisions.training_view(incremental_load(spark, tables_dir).state)
+    return backtest.backtest(view, work_dir(spark, "challenger-backtest"))
