@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import os
 from datetime import date, timedelta
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -20,6 +22,7 @@ from lendstar.operators.risk_factors import with_smaller
 from lendstar.sources.tables import materialize, read_table, replace_table
 
 SETTLED_AFTER = timedelta(days=90)
+AT_ONCE = 4  # quarters whose jobs run side by side
 SCORES = "quarter_start date, model string, training_loans bigint, defaulted boolean, probability double"
 
 
@@ -27,28 +30,25 @@ def contenders() -> dict[str, LogisticRegression | RandomForestClassifier]:
     """An estimator for each model, with output columns of its own."""
     return {
         "baseline": LogisticRegression(maxIter=30, regParam=0.01),
-        "challenger": RandomForestClassifier(numTrees=60, maxDepth=7, minInstancesPerNode=10, subsamplingRate=0.7, seed=7),
+        "challenger": RandomForestClassifier(numTrees=40, maxDepth=6, minInstancesPerNode=10, subsamplingRate=0.7, seed=7),
     }
 
 
-def score_quarter(loans: DataFrame, quarter: date, root: str) -> DataFrame:
+def score_quarter(loans: DataFrame, indexed: PipelineModel, quarter: date, root: str) -> DataFrame:
     """Scores (see ``SCORES``) of the loans of the quarter starting on ``quarter``, by models saved under ``root``.
 
     Without defaults or without other loans to learn from, no model is saved and
     the probabilities are NULL.
     """
-    past = loans.where(F.col("application_date") < F.lit(quarter - SETTLED_AFTER))
-    seen = past.agg(F.count("label").alias("loans"), F.coalesce(F.sum("label"), F.lit(0)).alias("defaults")).first()
+    known = loans.where(F.col("application_date") < F.lit(quarter - SETTLED_AFTER))
+    seen = known.agg(F.count("label").alias("loans"), F.coalesce(F.sum("label"), F.lit(0)).alias("defaults")).first()
     scored = loans.where(F.col("quarter_start") == F.lit(quarter))
     probability = dict.fromkeys(contenders(), F.lit(None).cast("double"))
     if 0 < seen["defaults"] < seen["loans"]:
-        features = Pipeline(stages=models.feature_stages()).fit(past)
-        known = materialize(features.transform(past).select("features", "label"), "known-loans")
-        scored = features.transform(scored)
         for name, estimator in contenders().items():
             estimator.setRawPredictionCol(f"{name}_raw").setProbabilityCol(f"{name}_probability").setPredictionCol(f"{name}_class")
             fitted = estimator.fit(known)
-            PipelineModel([*features.stages, fitted]).save(os.path.join(root, f"quarter={quarter}", name))
+            PipelineModel([*indexed.stages, fitted]).save(os.path.join(root, f"quarter={quarter}", name))
             scored = fitted.transform(scored)
             probability[name] = vector_to_array(f"{name}_probability")[1]
     both = [F.struct(F.lit(name).alias("model"), p.alias("probability")) for name, p in probability.items()]
@@ -81,15 +81,21 @@ def backtest(training: DataFrame, root: str) -> DataFrame:
     without fraud count.  Models are saved under ``root``/models and scores under
     ``root``/scores, both by quarter.
     """
+    spark, path = training.sparkSession, os.path.join(root, "scores")
+    replace_table(spark.createDataFrame([], SCORES).coalesce(1), os.path.join(path, "part=none"))
+    loans = materialize(models.labelled(training, models.DEFAULT_TARGET), "known-loans")
+    # Only the names of categories are taken from all loans: one that no settled loan has gets no weight.
+    indexed = Pipeline(stages=models.feature_stages()).fit(loans)
     quarter = F.trunc("application_date", "quarter").alias("quarter_start")
-    loans = materialize(models.labelled(training, models.DEFAULT_TARGET).select("*", quarter), "loans-by-quarter")
+    loans = materialize(indexed.transform(loans).select(quarter, "application_date", "label", "features"), "loan-features")
     # One row per calendar quarter.
     quarters = sorted(x[0] for x in loans.select("quarter_start").distinct().collect())
-    path = os.path.join(root, "scores")
-    spark = training.sparkSession
-    replace_table(spark.createDataFrame([], SCORES).coalesce(1), os.path.join(path, "part=none"))
-    for start in quarters:
-        replace_table(score_quarter(loans, start, os.path.join(root, "models")), os.path.join(path, f"part={start}"))
+
+    def run(start: date) -> None:
+        replace_table(score_quarter(loans, indexed, start, os.path.join(root, "models")), os.path.join(path, f"part={start}"))
+
+    with ThreadPool(AT_ONCE) as pool:
+        pool.map(inheritable_thread_target(spark)(run), quarters)
     scores = read_table(spark, path)
 
     summary = scores.groupBy("quarter_start", "model").agg(
