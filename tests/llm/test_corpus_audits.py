@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 from itertools import permutations
 
+import numpy as np
 import pytest
 
 from lendstar.llm import divergence, filter_audit, jaccard
@@ -82,6 +83,25 @@ def test_similar_sets_of_odd_tables(spark):
     assert Counter(found) == Counter({(None, 2, 7): 2, (7, 2, 7): 3, (3, 0, 3): 1, (None, 0, None): 1})
 
 
+def test_small_families_need_no_ranked_shingles(spark, monkeypatch):
+    """Ranking moves every shingle three times, so only large families may take that way."""
+    monkeypatch.setattr(jaccard, "ranked_sets", lambda *_: pytest.fail("ranked"))
+    texts = near_copies(5)[:60]
+    found = jaccard.similar_sets(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert [x.component_id for x in sorted(found)] == brute_groups(texts, 90)
+
+
+@pytest.mark.parametrize("least", [50, 80, 90, 100])
+def test_linked_sets_share_a_part(least):
+    rng = np.random.default_rng(least)
+    for n in np.exp(rng.uniform(0, 7, 500)).astype(int):
+        a = np.unique(rng.integers(0, 1 << 64, n, np.uint64))
+        kept = rng.permutation(a)[: len(a) - rng.integers(0, jaccard.spare(len(a), least) + 1)]
+        more = rng.integers(0, 1 << 64, 100 * len(kept) // least - len(a), np.uint64)  # as many as a link allows
+        b = np.unique(np.concatenate([kept, more]))
+        assert len(np.intersect1d(jaccard.part_keys(a, least), jaccard.part_keys(b, least)))
+
+
 # Source divergence
 
 
